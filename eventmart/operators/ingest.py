@@ -87,47 +87,83 @@ def bronze_table(messages: DataFrame, topic: str) -> DataFrame:
 # Quarantine of payloads that do not parse
 
 
-def _field_misfit(v: Column, name: str, dtype: T.DataType) -> Column:
-    """True when the JSON value of a field cannot be read as its declared type."""
-    kind = F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
+def _type_name(dtype: T.DataType) -> str:
+    return {T.LongType: "bigint", T.DoubleType: "double", T.BooleanType: "boolean"}.get(type(dtype), "string")
+
+
+def _field_types(spark) -> DataFrame:
+    """(topic, field, declared type) for every topic: a fixed list of a few dozen rows."""
+    rows = [(topic, n, _type_name(t)) for topic in TOPICS for n, t in event_fields(topic)]
+    return spark.createDataFrame(rows, "topic string, field string, declared string")
+
+
+def _misfit(kind: Column, declared: Column) -> Column:
+    """True when a JSON value of variant type ``kind`` cannot be read as ``declared``."""
     ints = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
-    if isinstance(dtype, T.LongType):
-        fits = ints
-    elif isinstance(dtype, T.DoubleType):
-        fits = ints | kind.isin("FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
-    elif isinstance(dtype, T.BooleanType):
-        fits = kind == "BOOLEAN"
-    else:
-        fits = ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))
-    return kind.isNotNull() & (kind != "NULL") & ~fits
-
-
-def classify_payloads(messages: DataFrame, topic: str) -> DataFrame:
-    """Adds ``reason``: 'empty', 'not_json', 'type_mismatch' or null for a good message."""
-    text = F.col("value").cast("string")
-    variant = F.try_parse_json(text)
-    misfits = [_field_misfit(variant, n, t) for n, t in event_fields(topic)]
-    any_misfit = F.greatest(*[m.cast("int") for m in misfits]) == 1
-    reason = (
-        F.when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit("empty"))
-        .when(F.json_object_keys(text).isNull() | variant.isNull(), F.lit("not_json"))
-        .when(any_misfit, F.lit("type_mismatch"))
+    fits = (
+        F.when(declared == "bigint", ints)
+        .when(declared == "double", ints | kind.isin("FLOAT", "DOUBLE") | kind.startswith("DECIMAL"))
+        .when(declared == "boolean", kind == "BOOLEAN")
+        .otherwise(~(kind.startswith("OBJECT") | kind.startswith("ARRAY")))
     )
-    return messages.withColumn("reason", reason)
+    return (kind != "NULL") & ~fits
 
 
-def malformed_quarantine(messages: DataFrame) -> DataFrame:
-    """Messages of all topics whose payload fails to parse, with payload and position.
+def suspect_payloads(messages: DataFrame) -> DataFrame:
+    """Messages the typed parse cannot vouch for, with ``reason`` 'empty' or null (undecided).
 
-    The payload is the value decoded as UTF-8 with invalid bytes replaced.
+    The typed parse records the text of any event with a misfit or a syntax
+    error; text fields that look like nested JSON are the only other way a
+    payload can be bad.  Everything else is good and goes no further.
     """
     parts = []
     for topic in TOPICS:
-        one = distinct_messages(topic_messages(messages, topic).select("topic", "partition", "offset", "timestamp", "value"))
-        parts.append(classify_payloads(one, topic).where(F.col("reason").isNotNull()))
-    bad = parts[0]
+        one = topic_messages(messages, topic)
+        text = F.col("value").cast("string")
+        schema = event_schema(topic).add("_corrupt", T.StringType())
+        typed = F.from_json(text, schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+        nested = F.lit(False)
+        for n, t in event_fields(topic):
+            if isinstance(t, T.StringType):
+                nested = nested | F.coalesce(F.substring(typed.getField(n), 1, 1).isin("{", "["), F.lit(False))
+        empty = F.col("value").isNull() | (F.length(F.col("value")) == 0)
+        parts.append(one.where(empty | typed.getField("_corrupt").isNotNull() | nested)
+                     .withColumn("reason", F.when(empty, F.lit("empty"))))
+    out = parts[0]
     for p in parts[1:]:
-        bad = bad.unionByName(p)
+        out = out.unionByName(p)
+    return out
+
+
+def malformed_quarantine(messages: DataFrame) -> DataFrame:
+    """Messages of all topics whose payload fails to parse, with payload and position.
+
+    Reasons: 'empty' (null or no bytes), 'not_json' (not one complete JSON
+    object) and 'type_mismatch' (an object with a field whose value does not
+    fit its declared type, or that holds an object or array).  Suspect
+    payloads are exploded into (field, value) rows and checked against the
+    declared types with a broadcast join, then folded back per message.  The
+    payload is the value decoded as UTF-8 with invalid bytes replaced.
+    """
+    pos = ["topic", "partition", "offset"]
+    suspects = distinct_messages(suspect_payloads(messages.select(*pos, "timestamp", "value")))
+    text = F.col("value").cast("string")
+    parsed = suspects.withColumns({
+        "_v": F.try_parse_json(text),
+        "_keys": F.json_object_keys(text),
+    })
+    not_json = F.col("reason").isNull() & (F.col("_keys").isNull() | F.col("_v").isNull())
+    decided = parsed.withColumn("reason", F.when(not_json, F.lit("not_json")).otherwise(F.col("reason")))
+    objects = decided.where(F.col("reason").isNull())
+    as_map = F.try_variant_get("_v", "$", "map<string,variant>")
+    fields = objects.select(*pos, F.explode(as_map).alias("field", "field_value"))
+    types = F.broadcast(_field_types(messages.sparkSession))
+    checked = fields.join(types, ["topic", "field"]).select(
+        *pos, _misfit(F.schema_of_variant("field_value"), F.col("declared")).alias("bad")
+    )
+    mismatched = checked.groupBy(*pos).agg(F.bool_or("bad").alias("bad")).where("bad")
+    typed_bad = objects.join(mismatched, pos, "left_semi").withColumn("reason", F.lit("type_mismatch"))
+    bad = decided.where(F.col("reason").isNotNull()).unionByName(typed_bad)
     return bad.select(
         "topic", "partition", "offset", "timestamp",
         F.decode(F.col("value"), "UTF-8").alias("payload"),
