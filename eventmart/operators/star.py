@@ -41,13 +41,22 @@ def location_lookup(locations: DataFrame) -> DataFrame:
 
 
 def resolve_keys(play_rows: DataFrame, users: DataFrame, artists: DataFrame, songs: DataFrame,
-                 locations: DataFrame, hours: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Plays with their five dimension keys; ``keep`` names extra play columns to carry."""
+                 locations: DataFrame, hours: DataFrame, keep: tuple[str, ...] = (),
+                 user_days: DataFrame | None = None) -> DataFrame:
+    """Plays with their five dimension keys; ``keep`` names extra play columns to carry.
+
+    ``user_days`` is an optional precomputed (userId, _d, userKey) table, one row
+    per user and day; with it every lookup is a plain equi-join, so the same
+    function runs on a stream joined to static dimension snapshots.
+    """
     p = play_rows.select(
         "userId", "timestamp", "song", "city", "state", "lat", "lon",
         clean_name("artist").alias("_a"), *[c for c in keep if c not in ("userId", "timestamp", "song")],
     )
-    p = with_versions(p, users, "timestamp", ("userKey",))
+    if user_days is None:
+        p = with_versions(p, users, "timestamp", ("userKey",))
+    else:
+        p = p.withColumn("_d", utc_date("timestamp")).join(user_days, ["userId", "_d"], "left").drop("_d")
     p = p.join(artists.select(F.col("name").alias("_a"), "artistKey"), "_a", "left")
     p = p.join(song_lookup(songs), (p["song"] == F.col("_song")) & (p["_a"] == F.col("_artist")), "left")
     p = p.join(
@@ -70,6 +79,15 @@ def fact_stream(listens: DataFrame, users: DataFrame, artists: DataFrame, songs:
     return resolve_keys(plays(listens), users, artists, songs, locations, hours)
 
 
+def user_day_keys(plays_: DataFrame, users: DataFrame) -> DataFrame:
+    """The valid user version for every (user, day) with a play: the static side of a
+    stream-static fact join."""
+    from eventmart.operators.history import resolve_versions
+
+    days = plays_.select("userId", utc_date("timestamp").alias("_d"))
+    return resolve_versions(days, users, "userId", "_d", ("userKey",))
+
+
 def least_rows(users: DataFrame, artists: DataFrame, songs: DataFrame, locations: DataFrame,
                hours: DataFrame) -> dict[str, DataFrame]:
     """Each dimension reduced to its least row per key, with the wide view's attribute names."""

@@ -200,3 +200,30 @@ def inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     q = incremental_run(events.writeStream.foreachBatch(sessions.apply), f"{root}/_checkpoint", "inactivity_sessions")
     await_all([q])
     return sessions.current()
+
+
+def end_to_end_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed to wide view through every layer, with the calendar covering all plays."""
+    from eventmart.streaming.pipeline import run_pipeline
+
+    return run_pipeline(spark, data_dir, new_work_dir(spark, "end_to_end_star"))
+
+
+def schema_evolving_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw listen table, then the same rows again carrying the payload's appVersion
+    field as a new column; files of the first append are not rewritten."""
+    from eventmart.plans.inputs import Inputs
+    from eventmart.sources.sinks import append_table, schema_evolving_append as evolve
+
+    root = new_work_dir(spark, "schema_evolving_append")
+    inp = Inputs(spark, data_dir)
+    raw = inp.raw(LISTEN)
+    append_table(raw.withColumn("batch", F.lit(1)), f"{root}/raw_listen_events")
+    positions = topic_messages(inp.messages, LISTEN).select(
+        F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
+        F.get_json_object(F.col("value").cast("string"), "$.appVersion").alias("appVersion"),
+    ).dropDuplicates(["kafka_partition", "kafka_offset"])
+    evolve(raw.join(positions, ["kafka_partition", "kafka_offset"], "left").withColumn("batch", F.lit(2)),
+           f"{root}/raw_listen_events")
+    table = spark.read.option("mergeSchema", True).parquet(f"{root}/raw_listen_events")
+    return table.select("kafka_partition", "kafka_offset", F.col("batch").cast("int"), "appVersion")
