@@ -132,3 +132,89 @@ def user_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_popularity_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published play counts against observed plays per track."""
     return B.catalog_popularity_compare(_events(spark, data_dir), tables.track_plays(spark, data_dir))
+
+
+# DuckDB reference SQL, over the input tables registered as views under their names.
+from eventmart.plans import sql_fragments as _sql
+
+_EVENTS = _sql.events_sql()
+
+SESSION_SUMMARY_SQL = f"""
+SELECT userId, sessionId, min(t) AS session_start, max(t) AS session_end,
+  count(*) FILTER (WHERE topic = 'listen_events') AS listens,
+  count(*) FILTER (WHERE topic = 'page_view_events') AS page_views,
+  count(*) FILTER (WHERE topic = 'auth_events') AS auth_events,
+  count(*) FILTER (WHERE topic = 'status_change_events') AS status_changes,
+  coalesce(sum(duration) FILTER (WHERE topic = 'listen_events'), 0)::BIGINT AS listened_ms
+FROM ({_EVENTS}) GROUP BY userId, sessionId"""
+
+PAGE_TRANSITIONS_SQL = f"""
+WITH v AS (SELECT userId, sessionId, page, lead(page) OVER (PARTITION BY userId, sessionId ORDER BY itemInSession) AS next_page,
+                  lead(itemInSession) OVER (PARTITION BY userId, sessionId ORDER BY itemInSession) AS nxt
+           FROM ({_EVENTS}) WHERE topic = 'page_view_events' AND page IS NOT NULL),
+c AS (SELECT page, next_page, count(*) AS n FROM v WHERE nxt IS NOT NULL GROUP BY page, next_page)
+SELECT page, next_page, n, n / sum(n) OVER (PARTITION BY page) AS share FROM c"""
+
+AUTH_OUTCOMES_SQL = f"""
+SELECT auth, success, status, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM ({_EVENTS}) WHERE topic = 'auth_events' GROUP BY auth, success, status"""
+
+STATUS_CHANGE_MIX_SQL = f"""
+SELECT statusChangeType, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM ({_EVENTS}) WHERE topic = 'status_change_events' GROUP BY statusChangeType"""
+
+SUBSCRIPTION_MOVES_SQL = f"""
+SELECT userId, sessionId, itemInSession, t AS "timestamp", prevLevel,
+  CASE prevLevel WHEN 'free' THEN 'paid' WHEN 'paid' THEN 'free' END AS new_level,
+  CASE prevLevel WHEN 'free' THEN 'upgrade' WHEN 'paid' THEN 'downgrade' END AS move
+FROM ({_EVENTS}) WHERE topic = 'status_change_events' AND statusChangeType = 'subscription_change'"""
+
+ITEM_SEQUENCE_GAPS_SQL = f"""
+SELECT * FROM (
+  SELECT userId, sessionId, max(itemInSession) AS max_item, count(DISTINCT itemInSession) AS distinct_items,
+         max(itemInSession) + 1 - count(DISTINCT itemInSession) AS missing
+  FROM ({_EVENTS}) GROUP BY userId, sessionId) WHERE missing > 0"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT t::DATE AS day, count(DISTINCT userId) AS active_users,
+  count(DISTINCT userId) FILTER (WHERE topic = 'listen_events') AS listeners,
+  count(DISTINCT userId) FILTER (WHERE level = 'paid') AS paid_users
+FROM ({_EVENTS}) WHERE t IS NOT NULL GROUP BY 1"""
+
+TOP_SONGS_DAILY_SQL = f"""
+SELECT day, rank::INTEGER AS rank, song, artist, plays FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY plays DESC, song COLLATE "binary", artist) AS rank FROM (
+    SELECT t::DATE AS day, song, artist, count(*) AS plays FROM ({_EVENTS})
+    WHERE topic = 'listen_events' AND t IS NOT NULL AND song IS NOT NULL AND artist IS NOT NULL GROUP BY 1, 2, 3))
+WHERE rank <= 10"""
+
+LISTENING_TIME_PER_USER_SQL = f"""
+SELECT userId, count(*) AS plays, coalesce(sum(duration), 0)::BIGINT AS listened_ms,
+  count(DISTINCT CASE WHEN song IS NOT NULL AND artist IS NOT NULL THEN (song, artist) END) AS distinct_songs,
+  count(DISTINCT t::DATE) AS active_days, min(t) AS first_play, max(t) AS last_play
+FROM ({_EVENTS}) WHERE topic = 'listen_events' AND t IS NOT NULL GROUP BY userId"""
+
+HTTP_OUTCOME_CHECK_SQL = f"""
+SELECT * FROM (
+  SELECT topic, userId, sessionId, itemInSession, page, method, status,
+    CASE WHEN page IN ('NextSong', 'Login', 'Logout') THEN 'PUT' ELSE 'GET' END AS expected_method,
+    (CASE WHEN page = 'NextSong' THEN 200 WHEN page IN ('Login', 'Logout') THEN 307 WHEN page = 'Error' THEN 404 ELSE 200 END)::BIGINT AS expected_status
+  FROM ({_EVENTS}) WHERE topic = 'page_view_events'
+  UNION ALL
+  SELECT topic, userId, sessionId, itemInSession, NULL, method, status, 'PUT',
+    (CASE WHEN success THEN 307 ELSE 401 END)::BIGINT
+  FROM ({_EVENTS}) WHERE topic = 'auth_events')
+WHERE method IS DISTINCT FROM expected_method OR status IS DISTINCT FROM expected_status"""
+
+CONVERSION_FUNNEL_SQL = f"""
+WITH s AS (
+  SELECT userId, sessionId,
+    coalesce(bool_or(topic = 'auth_events' AND success), false) AS login,
+    coalesce(bool_or(topic = 'listen_events'), false) AS played,
+    coalesce(bool_or(topic = 'page_view_events' AND page = 'Settings'), false) AS settings,
+    coalesce(bool_or(topic = 'status_change_events' AND statusChangeType = 'subscription_change' AND prevLevel = 'free'), false) AS upgraded
+  FROM ({_EVENTS}) GROUP BY userId, sessionId)
+SELECT 'login' AS step, 1 AS step_order, count(*) FILTER (WHERE login) AS sessions FROM s
+UNION ALL SELECT 'played', 2, count(*) FILTER (WHERE login AND played) FROM s
+UNION ALL SELECT 'settings', 3, count(*) FILTER (WHERE login AND played AND settings) FROM s
+UNION ALL SELECT 'upgraded', 4, count(*) FILTER (WHERE login AND played AND settings AND upgraded) FROM s"""

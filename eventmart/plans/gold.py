@@ -91,3 +91,14 @@ def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
         F.bool_or(F.col("songKey").isNull()).alias("missing_song"),
         F.bool_or(F.col("artistKey").isNull()).alias("missing_artist"),
     )
+
+
+# DuckDB reference SQL, over the input tables registered as views under their names.
+from eventmart.plans import sql_fragments as _sql
+
+PLAYS_BY_LEVEL_SQL = f"""
+WITH h AS ({_sql.dim_users_sql()}),
+p AS (SELECT userId, "timestamp"::DATE AS d FROM ({_sql.bronze_listens_sql()}) WHERE userId IS NOT NULL)
+SELECT h.level, count(*) AS plays FROM p
+LEFT JOIN h ON h.userId = p.userId AND h.row_activation_date <= p.d AND p.d < h.row_expiration_date
+GROUP BY h.level"""
