@@ -34,11 +34,16 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_stream(spark, table_path(data_dir, "topic_messages"))
 
 
-def _bronze_listen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    one = topic_messages(_feed(spark, data_dir), LISTEN).select("topic", "partition", "offset", "timestamp", "value")
+def bronze_listen_stream(feed: DataFrame) -> DataFrame:
+    """Listen messages of a feed stream parsed and enriched as bronze rows."""
+    one = topic_messages(feed, LISTEN).select("topic", "partition", "offset", "timestamp", "value")
     return bronze_enrich(raw_envelope(one, LISTEN))
 
 
+def _bronze_listen_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bronze_listen_stream(_feed(spark, data_dir))
+
+
 def _play_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays with a user and a time, one per message position."""
     listens = _bronze_listen_stream(spark, data_dir)
@@ -64,16 +69,20 @@ def scd2_rebuilder(spark: SparkSession, root: str) -> KeyedRebuild:
     return KeyedRebuild(spark, root, ["userId"], build_dim_users)
 
 
-def stream_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user history maintained from the listen stream, one rebuild per micro-batch."""
-    root = new_work_dir(spark, "stream_scd2")
+def maintain_history(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame | None:
+    """Fold the listens of a feed stream into the user history under ``root``; resumable."""
     history = scd2_rebuilder(spark, f"{root}/dim_users")
-    rows = _bronze_listen_stream(spark, data_dir).where(F.col("userId").isNotNull()).select(*OBSERVATION_COLUMNS)
+    rows = bronze_listen_stream(feed).where(F.col("userId").isNotNull()).select(*OBSERVATION_COLUMNS)
     q = incremental_run(rows.writeStream.foreachBatch(history.apply), f"{root}/_checkpoint", "stream_scd2")
     await_all([q])
     return history.current()
 
 
+def stream_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user history maintained from the listen stream, one rebuild per micro-batch."""
+    return maintain_history(spark, _feed(spark, data_dir), new_work_dir(spark, "stream_scd2"))
+
+
 def dim_users_incremental(spark: SparkSession, data_dir: str, batch_days: int = 7) -> DataFrame:
     """The user history applied batch by batch, the listens split by arrival into
     windows of ``batch_days`` days; equals the one-shot build over the same rows."""
