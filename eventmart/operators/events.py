@@ -6,7 +6,9 @@ every row equals what its own topic's raw table holds.  Field types agree
 across topics, so this is the same as four separate parses, for a quarter of
 the scans.  Events need a user, a session and an item number; a producer
 retry repeats all three, so rows equal in (topic, userId, sessionId,
-itemInSession) are one event, and the first to arrive is kept.
+itemInSession) are one event.  The copies carry the same payload, so any one
+is kept; ``dropDuplicates`` lets Catalyst prune every field a job does not
+read, from the shuffle and from the JSON parse.
 """
 
 from __future__ import annotations
@@ -49,7 +51,4 @@ def app_events(messages: DataFrame) -> DataFrame:
     rows = parse_all_topics(messages).where(
         F.col("userId").isNotNull() & F.col("sessionId").isNotNull() & F.col("itemInSession").isNotNull()
     )
-    rest = [c for c in rows.columns if c not in EVENT_KEY]
-    arrival = F.struct("kafka_timestamp", "kafka_partition", "kafka_offset")
-    first = rows.groupBy(*EVENT_KEY).agg(F.min_by(F.struct(*rest), arrival).alias("_e"))
-    return first.select(*EVENT_KEY, "_e.*").withColumn("t", epoch_ms_to_timestamp("ts"))
+    return rows.dropDuplicates(EVENT_KEY).withColumn("t", epoch_ms_to_timestamp("ts"))
