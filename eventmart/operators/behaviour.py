@@ -22,7 +22,7 @@ def _topic(events: DataFrame, topic: str) -> DataFrame:
     return events.where(F.col("topic") == topic)
 
 
-def _share(grouped: DataFrame, total: DataFrame) -> Column:
+def _share(total: DataFrame) -> Column:
     return (F.col("n") / total.agg(F.count(F.lit(1))).scalar()).cast("double")
 
 
@@ -58,14 +58,14 @@ def auth_outcomes(events: DataFrame) -> DataFrame:
     """Count and share of auth events by auth state, success and status."""
     auth = _topic(events, AUTH)
     counts = auth.groupBy("auth", "success", "status").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select("auth", "success", "status", "n", _share(counts, auth).alias("share"))
+    return counts.select("auth", "success", "status", "n", _share(auth).alias("share"))
 
 
 def status_change_mix(events: DataFrame) -> DataFrame:
     """Count and share of each status-change type."""
     changes = _topic(events, STATUS_CHANGE)
     counts = changes.groupBy("statusChangeType").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select("statusChangeType", "n", _share(counts, changes).alias("share"))
+    return counts.select("statusChangeType", "n", _share(changes).alias("share"))
 
 
 def subscription_moves(events: DataFrame) -> DataFrame:

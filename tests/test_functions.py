@@ -1,6 +1,5 @@
 import datetime
 
-from pyspark.sql import functions as F
 
 from eventmart.functions import calendar_parts, clean_name, epoch_ms_to_timestamp, http_outcome, surrogate_key, to_double, to_int
 

@@ -4,7 +4,6 @@ import datetime as dt
 import hashlib
 import random
 
-from pyspark.sql import functions as F
 
 from eventmart.operators.history import dim_users, with_versions
 
