@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions import http_outcome, utc_date
 from eventmart.operators.events import SESSION
-from eventmart.operators.ordered import hour_bucket, next_values, running_aggregate
+from eventmart.operators.ordered import next_values, running_aggregate
 from eventmart.schemas import AUTH, LISTEN, PAGE_VIEW, STATUS_CHANGE
 
 
@@ -26,6 +26,16 @@ def _share(total: DataFrame) -> Column:
     return (F.col("n") / total.agg(F.count(F.lit(1))).scalar()).cast("double")
 
 
+def _ts_last() -> Column:
+    """Event time in ms for ordering, with events of unknown time placed after all others."""
+    return F.coalesce(F.col("ts"), F.lit(9_223_372_036_854_775_807))
+
+
+def _ts_bucket() -> Column:
+    """Hour bucket of the ordering time above."""
+    return F.floor(F.col("_ts") / F.lit(3_600_000))
+
+
 def _item_bucket() -> Column:
     return F.floor(F.col("itemInSession") / F.lit(4096))
 
@@ -137,11 +147,11 @@ def failed_login_streaks(events: DataFrame) -> DataFrame:
     """Runs of three or more consecutive failed logins by one user."""
     attempts = _topic(events, AUTH).where(
         F.col("success").isNotNull() & ~(F.col("success") & F.coalesce(F.col("auth") == "Logged Out", F.lit(False)))
-    ).select("userId", "t", "ts", "kafka_partition", "kafka_offset", "success")
-    order = ["ts", "kafka_partition", "kafka_offset"]
+    ).select("userId", "t", _ts_last().alias("_ts"), "kafka_partition", "kafka_offset", "success")
+    order = ["_ts", "kafka_partition", "kafka_offset"]
     # Each attempt belongs to the streak after the latest success at or before it.
     numbered = running_aggregate(attempts, ["userId"], order, F.col("success").cast("int"), "_wins",
-                                 hour_bucket("t"), how="sum")
+                                 _ts_bucket(), how="sum")
     fails = numbered.where(~F.col("success"))
     pos = F.struct(*[F.col(c) for c in order])
     runs = fails.groupBy("userId", "_wins").agg(
@@ -312,13 +322,13 @@ def error_rate_by_browser(events: DataFrame, agents: DataFrame) -> DataFrame:
 def level_consistency_check(events: DataFrame) -> DataFrame:
     """Events whose level disagrees with the level implied by the user's previous
     subscription change (after prevLevel 'free' the user is 'paid', and the reverse)."""
-    order = ["ts", "kafka_partition", "kafka_offset", "topic"]
+    order = ["_ts", "kafka_partition", "kafka_offset", "topic"]
     is_change = (F.col("topic") == STATUS_CHANGE) & F.coalesce(F.col("statusChangeType") == "subscription_change", F.lit(False))
     implies = F.when(F.col("prevLevel") == "free", "paid").when(F.col("prevLevel") == "paid", "free")
-    base = events.select("topic", "userId", "sessionId", "itemInSession", "level", "t", *order[:3],
+    base = events.withColumn("_ts", _ts_last()).select("topic", "userId", "sessionId", "itemInSession", "level", *order[:3],
                          F.when(is_change, F.struct(*[F.col(c) for c in order], implies.alias("_implies"))).alias("_mark"))
     # The latest subscription change strictly before each event: a running max of change positions.
-    marked = running_aggregate(base, ["userId"], order, F.col("_mark"), "_last", hour_bucket("t"),
+    marked = running_aggregate(base, ["userId"], order, F.col("_mark"), "_last", _ts_bucket(),
                                how="max", inclusive=False)
     implied = F.col("_last._implies")
     return marked.where(F.col("level").isNotNull() & implied.isNotNull() & (F.col("level") != implied)).select(

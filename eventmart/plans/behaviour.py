@@ -218,3 +218,115 @@ SELECT 'login' AS step, 1 AS step_order, count(*) FILTER (WHERE login) AS sessio
 UNION ALL SELECT 'played', 2, count(*) FILTER (WHERE login AND played) FROM s
 UNION ALL SELECT 'settings', 3, count(*) FILTER (WHERE login AND played AND settings) FROM s
 UNION ALL SELECT 'upgraded', 4, count(*) FILTER (WHERE login AND played AND settings AND upgraded) FROM s"""
+
+_CAL = "(SELECT range AS datetime FROM range(TIMESTAMP '2018-10-01 00:00:00', TIMESTAMP '2025-04-01 00:00:00', INTERVAL 1 HOUR))"
+
+HOURLY_PLAYS_SQL = f"""
+SELECT epoch(c.datetime)::BIGINT AS dateKey, c.datetime, (dayofweek(c.datetime) + 1)::INTEGER AS dayOfWeek,
+  (dayofweek(c.datetime) + 1) IN (6, 7) AS weekendFlag, count(*) AS plays, count(DISTINCT e.userId) AS listeners
+FROM ({_EVENTS}) e JOIN {_CAL} c ON c.datetime = date_trunc('hour', e.t)
+WHERE e.topic = 'listen_events' GROUP BY c.datetime"""
+
+WEEKEND_WEEKDAY_PLAYS_SQL = f"""
+SELECT (dayofweek(c.datetime) + 1) IN (6, 7) AS weekendFlag, e.level, count(*) AS plays, count(DISTINCT e.userId) AS listeners,
+  coalesce(sum(e.duration), 0)::BIGINT AS listened_ms
+FROM ({_EVENTS}) e JOIN {_CAL} c ON c.datetime = date_trunc('hour', e.t)
+WHERE e.topic = 'listen_events' GROUP BY 1, 2"""
+
+TOP_ARTISTS_BY_STATE_SQL = f"""
+SELECT state, rank::INTEGER AS rank, artist, plays, listeners FROM (
+  SELECT *, row_number() OVER (PARTITION BY state ORDER BY plays DESC, artist) AS rank FROM (
+    SELECT state, artist, count(*) AS plays, count(DISTINCT userId) AS listeners FROM ({_EVENTS})
+    WHERE topic = 'listen_events' AND t IS NOT NULL AND state IS NOT NULL AND artist IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 5"""
+
+NEW_VS_RETURNING_DAILY_SQL = f"""
+WITH e AS (SELECT userId, t::DATE AS day FROM ({_EVENTS}) WHERE t IS NOT NULL),
+f AS (SELECT userId, min(day) AS first_day FROM e GROUP BY userId)
+SELECT day, count(DISTINCT e.userId) FILTER (WHERE day = first_day) AS new_users,
+  count(DISTINCT e.userId) FILTER (WHERE day <> first_day) AS returning_users
+FROM e JOIN f USING (userId) GROUP BY day"""
+
+RETENTION_COHORTS_SQL = f"""
+WITH w AS (SELECT DISTINCT userId, date_trunc('week', t)::DATE AS week FROM ({_EVENTS}) WHERE t IS NOT NULL),
+c AS (SELECT userId, min(week) AS cohort_week FROM w GROUP BY userId),
+sz AS (SELECT cohort_week, count(*) AS cohort_users FROM c GROUP BY 1)
+SELECT c.cohort_week, ((w.week - c.cohort_week) // 7)::INTEGER AS week_offset, any_value(sz.cohort_users) AS cohort_users,
+  count(*) AS active_users, count(*) / any_value(sz.cohort_users) AS retention
+FROM w JOIN c USING (userId) JOIN sz USING (cohort_week) GROUP BY 1, 2"""
+
+UPGRADE_LATENCY_SQL = f"""
+SELECT userId, first_upgrade, first_seen, registration_time,
+  (first_upgrade::DATE - registration_time::DATE)::INTEGER AS days_since_registration,
+  (first_upgrade::DATE - first_seen::DATE)::INTEGER AS days_since_first_seen
+FROM (
+  SELECT userId,
+    min(t) FILTER (WHERE topic = 'status_change_events' AND statusChangeType = 'subscription_change' AND prevLevel = 'free') AS first_upgrade,
+    min(t) AS first_seen,
+    make_timestamp((min(registration) // 1000) * 1000000) AS registration_time
+  FROM ({_EVENTS}) WHERE t IS NOT NULL GROUP BY userId)
+WHERE first_upgrade IS NOT NULL"""
+
+AGENTS_SQL = "(SELECT useragent, min(Browser) AS Browser, min(OS) AS OS FROM user_agents GROUP BY useragent)"
+
+BROWSER_OS_MIX_SQL = f"""
+WITH s AS (SELECT userId, sessionId, arg_min_null(userAgent, (itemInSession, topic)) AS ua FROM ({_EVENTS}) GROUP BY ALL),
+k AS (SELECT s.userId, CASE WHEN s.ua IS NULL THEN 'Unknown' ELSE coalesce(a.Browser, 'Other') END AS Browser,
+             CASE WHEN s.ua IS NULL THEN 'Unknown' ELSE coalesce(a.OS, 'Other') END AS OS
+      FROM s LEFT JOIN {AGENTS_SQL} a ON a.useragent = s.ua)
+SELECT Browser, OS, count(*) AS sessions, count(DISTINCT userId) AS users FROM k GROUP BY ALL"""
+
+ERROR_RATE_BY_BROWSER_SQL = f"""
+SELECT CASE WHEN e.userAgent IS NULL THEN 'Unknown' ELSE coalesce(a.Browser, 'Other') END AS Browser,
+  count(*) AS views, count(*) FILTER (WHERE page = 'Error') AS errors, count(*) FILTER (WHERE page = 'Error') / count(*) AS error_rate
+FROM ({_EVENTS}) e LEFT JOIN {AGENTS_SQL} a ON a.useragent = e.userAgent
+WHERE e.topic = 'page_view_events' GROUP BY 1"""
+
+USER_PROFILE_CHANGES_SQL = f"""
+SELECT * FROM (
+  SELECT userId, count(DISTINCT firstName) AS first_names, count(DISTINCT lastName) AS last_names,
+         count(DISTINCT gender) AS genders, count(DISTINCT registration) AS registrations
+  FROM ({_EVENTS}) GROUP BY userId)
+WHERE first_names > 1 OR last_names > 1 OR genders > 1 OR registrations > 1"""
+
+CATALOG_POPULARITY_COMPARE_SQL = f"""
+WITH o AS (SELECT song, artist, count(*) AS observed FROM ({_EVENTS}) WHERE topic = 'listen_events' GROUP BY ALL),
+b AS (SELECT p.track_id, p.listen_count, coalesce(o.observed, 0) AS observed
+      FROM track_plays p LEFT JOIN o ON o.song = p.title AND o.artist = p.artist_name)
+SELECT track_id, listen_count, observed,
+  dense_rank() OVER (ORDER BY listen_count DESC)::INTEGER AS published_rank,
+  dense_rank() OVER (ORDER BY observed DESC)::INTEGER AS observed_rank
+FROM b"""
+
+SKIP_RATE_BY_SONG_SQL = f"""
+WITH e AS ({_EVENTS}),
+i AS (SELECT userId, sessionId, itemInSession, min(ts) AS item_ts FROM e GROUP BY ALL),
+n AS (SELECT *, lead(item_ts) OVER w AS next_ts, lead(itemInSession) OVER w AS next_item FROM i
+      WINDOW w AS (PARTITION BY userId, sessionId ORDER BY itemInSession)),
+j AS (SELECT l.song, l.artist, coalesce(n.next_ts < l.ts + l.duration, false) AS skipped
+      FROM e l JOIN n USING (userId, sessionId, itemInSession)
+      WHERE l.topic = 'listen_events' AND n.next_item IS NOT NULL AND l.ts IS NOT NULL AND l.duration IS NOT NULL)
+SELECT song, artist, count(*) AS plays, count(*) FILTER (WHERE skipped) AS skips,
+  count(*) FILTER (WHERE skipped) / count(*) AS skip_rate FROM j GROUP BY ALL"""
+
+FAILED_LOGIN_STREAKS_SQL = f"""
+WITH a AS (SELECT userId, t, ts, kafka_partition, kafka_offset, success FROM ({_EVENTS})
+           WHERE topic = 'auth_events' AND success IS NOT NULL AND NOT (success AND coalesce(auth = 'Logged Out', false))),
+g AS (SELECT *, sum(success::INTEGER) OVER (PARTITION BY userId ORDER BY ts, kafka_partition, kafka_offset
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS wins FROM a)
+SELECT userId, arg_min(t, (ts, kafka_partition, kafka_offset)) AS first_t, arg_max(t, (ts, kafka_partition, kafka_offset)) AS last_t,
+  count(*) AS failures
+FROM g WHERE NOT success GROUP BY userId, wins HAVING count(*) >= 3"""
+
+LEVEL_CONSISTENCY_CHECK_SQL = f"""
+WITH e AS (SELECT *, CASE WHEN topic = 'status_change_events' AND statusChangeType = 'subscription_change' THEN 1 ELSE 0 END AS is_change,
+                  CASE prevLevel WHEN 'free' THEN 'paid' WHEN 'paid' THEN 'free' END AS implies FROM ({_EVENTS})),
+o AS (SELECT *, sum(is_change) OVER w - is_change AS changes_before FROM e
+      WINDOW w AS (PARTITION BY userId ORDER BY ts, kafka_partition, kafka_offset, topic ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+m AS (SELECT userId, changes_before + 1 AS k, implies FROM o WHERE is_change = 1 AND changes_before >= 0)
+SELECT o.topic, o.userId, o.sessionId, o.itemInSession, o.level, m.implies AS implied_level
+FROM o JOIN (SELECT o2.userId, (sum(o2.is_change) OVER w2) AS k, o2.implies FROM o o2 WHERE o2.is_change = 1
+             WINDOW w2 AS (PARTITION BY o2.userId ORDER BY o2.ts, o2.kafka_partition, o2.kafka_offset, o2.topic
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) m
+  ON m.userId = o.userId AND m.k = o.changes_before
+WHERE o.level IS NOT NULL AND m.implies IS NOT NULL AND o.level <> m.implies"""

@@ -102,3 +102,61 @@ p AS (SELECT userId, "timestamp"::DATE AS d FROM ({_sql.bronze_listens_sql()}) W
 SELECT h.level, count(*) AS plays FROM p
 LEFT JOIN h ON h.userId = p.userId AND h.row_activation_date <= p.d AND p.d < h.row_expiration_date
 GROUP BY h.level"""
+
+FACT_STREAM_SQL = _sql.fact_sql()
+
+WIDE_FACT_SQL = _sql.wide_sql(FACT_STREAM_SQL)
+
+STAR_INTEGRITY_SQL = f"""
+WITH f AS ({FACT_STREAM_SQL}),
+du AS (SELECT userKey AS k FROM ({_sql.dim_users_sql()})),
+da AS (SELECT md5(max(artist_id)) AS k FROM (SELECT {_sql.clean_sql('artist_name')} AS name, artist_id FROM song_catalog)
+       WHERE name IS NOT NULL GROUP BY name),
+ds AS (SELECT md5(coalesce(song_id, '')) AS k FROM song_catalog WHERE title IS NOT NULL AND artist_name IS NOT NULL),
+dl AS (SELECT md5(concat_ws('|', city, state, coalesce(zip, 'Unknown'))) AS k FROM (
+         SELECT DISTINCT city, state, zip, lat, lon FROM ({_sql.bronze_listens_sql()}) WHERE city IS NOT NULL AND state IS NOT NULL)),
+dd AS (SELECT epoch(range)::BIGINT AS k FROM range(TIMESTAMP '2018-10-01 00:00:00', TIMESTAMP '2025-04-01 00:00:00', INTERVAL 1 HOUR))
+SELECT 'users' AS dimension, count(*) FILTER (WHERE userKey IS NULL) AS null_keys,
+  count(*) FILTER (WHERE userKey IS NOT NULL AND userKey NOT IN (SELECT k FROM du WHERE k IS NOT NULL)) AS orphan_keys,
+  (SELECT count(*) FROM (SELECT k FROM du WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1)) AS duplicate_keys FROM f
+UNION ALL SELECT 'artists', count(*) FILTER (WHERE artistKey IS NULL),
+  count(*) FILTER (WHERE artistKey IS NOT NULL AND artistKey NOT IN (SELECT k FROM da WHERE k IS NOT NULL)),
+  (SELECT count(*) FROM (SELECT k FROM da WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1)) FROM f
+UNION ALL SELECT 'songs', count(*) FILTER (WHERE songKey IS NULL),
+  count(*) FILTER (WHERE songKey IS NOT NULL AND songKey NOT IN (SELECT k FROM ds WHERE k IS NOT NULL)),
+  (SELECT count(*) FROM (SELECT k FROM ds WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1)) FROM f
+UNION ALL SELECT 'locations', count(*) FILTER (WHERE locationKey IS NULL),
+  count(*) FILTER (WHERE locationKey IS NOT NULL AND locationKey NOT IN (SELECT k FROM dl WHERE k IS NOT NULL)),
+  (SELECT count(*) FROM (SELECT k FROM dl WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1)) FROM f
+UNION ALL SELECT 'datetime', count(*) FILTER (WHERE dateKey IS NULL),
+  count(*) FILTER (WHERE dateKey IS NOT NULL AND dateKey NOT IN (SELECT k FROM dd)),
+  (SELECT count(*) FROM (SELECT k FROM dd GROUP BY k HAVING count(*) > 1)) FROM f"""
+
+ROW_COUNTS_SQL = (
+    " UNION ALL ".join(
+        f"SELECT 'raw_{t}' AS table_name, count(*) AS n FROM ({_sql.raw_sql(t)})" for t in TOPICS
+    )
+    + f" UNION ALL SELECT 'wide_fact', count(*) FROM ({WIDE_FACT_SQL})"
+)
+
+UNMATCHED_PLAYS_SQL = f"""
+SELECT song, artist, count(*) AS plays, bool_or(songKey IS NULL) AS missing_song, bool_or(artistKey IS NULL) AS missing_artist
+FROM ({_sql.fact_sql(', p.song, p.artist')}) WHERE songKey IS NULL OR artistKey IS NULL GROUP BY song, artist"""
+
+PLAYS_BY_STATE_SQL = f"""
+WITH f AS ({_sql.fact_sql(', p.userId')}),
+n AS (SELECT locationKey, arg_min(stateName, (lat, lon)) AS stateName FROM (
+        SELECT DISTINCT d.city, d.state, d.zip, d.lat, d.lon, coalesce(s.stateName, 'NA') AS stateName,
+               md5(concat_ws('|', d.city, d.state, coalesce(d.zip, 'Unknown'))) AS locationKey
+        FROM ({_sql.bronze_listens_sql()}) d
+        LEFT JOIN (SELECT stateCode, min(stateName) AS stateName FROM state_codes GROUP BY ALL) s ON s.stateCode = d.state
+        WHERE d.city IS NOT NULL AND d.state IS NOT NULL) GROUP BY locationKey)
+SELECT n.stateName, count(*) AS plays, count(DISTINCT f.userId) AS listeners
+FROM f LEFT JOIN n ON n.locationKey = f.locationKey GROUP BY n.stateName"""
+
+MONTHLY_ACTIVE_BY_LEVEL_SQL = f"""
+WITH h AS ({_sql.dim_users_sql()}),
+p AS (SELECT userId, "timestamp"::DATE AS d FROM ({_sql.bronze_listens_sql()}) WHERE userId IS NOT NULL)
+SELECT date_trunc('month', p.d)::DATE AS month, h.level, count(DISTINCT p.userId) AS users, count(*) AS plays FROM p
+LEFT JOIN h ON h.userId = p.userId AND h.row_activation_date <= p.d AND p.d < h.row_expiration_date
+GROUP BY 1, 2"""

@@ -230,9 +230,69 @@ def schema_evolving_append(spark: SparkSession, data_dir: str) -> DataFrame:
     append_table(raw.withColumn("batch", F.lit(1)), f"{root}/raw_listen_events")
     positions = topic_messages(inp.messages, LISTEN).select(
         F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
-        F.get_json_object(F.col("value").cast("string"), "$.appVersion").alias("appVersion"),
+        F.from_json(F.col("value").cast("string"), "appVersion string").getField("appVersion").alias("appVersion"),
     ).dropDuplicates(["kafka_partition", "kafka_offset"])
     evolve(raw.join(positions, ["kafka_partition", "kafka_offset"], "left").withColumn("batch", F.lit(2)),
            f"{root}/raw_listen_events")
     table = spark.read.option("mergeSchema", True).parquet(f"{root}/raw_listen_events")
     return table.select("kafka_partition", "kafka_offset", F.col("batch").cast("int"), "appVersion")
+
+
+# DuckDB reference SQL, over the input tables registered as views under their names.
+from eventmart.plans import sql_fragments as _sql
+
+_PLAYS = f"""(SELECT * FROM (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM ({_sql.bronze_listens_sql()}))
+              WHERE userId IS NOT NULL AND "timestamp" IS NOT NULL)"""
+_TIMED = f"""(SELECT *, make_timestamp((ts // 1000) * 1000000) AS t FROM ({_sql.raw_all_sql()})
+              WHERE userId IS NOT NULL AND ts IS NOT NULL)"""
+
+MULTI_TOPIC_INGEST_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS topic, count(*) AS raw_rows, count(*) AS bronze_rows FROM ({_sql.raw_sql(t)})"
+    for t in ("listen_events", "page_view_events", "auth_events", "status_change_events")
+)
+
+STREAM_SCD2_SQL = _sql.dim_users_sql()
+
+DIM_USERS_INCREMENTAL_SQL = _sql.dim_users_sql()
+
+STREAM_LOCATION_DEDUP_SQL = f"""
+SELECT DISTINCT city, state AS stateCode, zip, latitude, longitude FROM ({_sql.bronze_listens_sql()})
+WHERE city IS NOT NULL AND state IS NOT NULL"""
+
+WINDOWED_PLAY_COUNTS_SQL = f"""
+SELECT date_trunc('hour', "timestamp") AS window_start, date_trunc('hour', "timestamp") + INTERVAL 1 HOUR AS window_end,
+  count(*) AS plays, count(DISTINCT userId) AS listeners FROM {_PLAYS} GROUP BY 1, 2"""
+
+SLIDING_ACTIVE_USERS_SQL = f"""
+SELECT s AS window_start, s + INTERVAL 60 MINUTE AS window_end, count(DISTINCT userId) AS users FROM (
+  SELECT userId, time_bucket(INTERVAL 15 MINUTE, t) - k * INTERVAL 15 MINUTE AS s
+  FROM {_TIMED}, range(4) r(k)) GROUP BY s"""
+
+RUNNING_SONG_COUNTS_SQL = f"""
+SELECT song, artist, count(*) AS plays, count(DISTINCT userId) AS listeners, max("timestamp") AS last_play
+FROM {_PLAYS} GROUP BY song, artist"""
+
+LIVE_SESSION_TOTALS_SQL = f"""
+SELECT userId, sessionId, count(*) FILTER (WHERE topic = 'listen_events') AS plays,
+  coalesce(sum(duration) FILTER (WHERE topic = 'listen_events'), 0)::BIGINT AS listened_ms,
+  CASE WHEN coalesce(bool_or(topic = 'auth_events' AND success AND auth = 'Logged Out'), false) THEN 'logout' ELSE 'idle' END AS ended_by
+FROM ({_sql.events_sql()}) GROUP BY userId, sessionId"""
+
+INACTIVITY_SESSIONS_SQL = f"""
+WITH e AS (SELECT userId, t, CASE WHEN lag(t) OVER w IS NULL OR epoch(t) - epoch(lag(t) OVER w) >= 1800 THEN 1 ELSE 0 END AS new
+           FROM {_TIMED} WINDOW w AS (PARTITION BY userId ORDER BY t)),
+g AS (SELECT *, sum(new) OVER (PARTITION BY userId ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM e)
+SELECT userId, min(t) AS session_start, max(t) + INTERVAL 30 MINUTE AS session_end, count(*) AS events
+FROM g GROUP BY userId, sid"""
+
+END_TO_END_STAR_SQL = _sql.wide_sql(_sql.fact_sql(covering_calendar=True))
+
+SCHEMA_EVOLVING_APPEND_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (partition, "offset") partition AS kafka_partition, "offset" AS kafka_offset,
+                  CASE WHEN value IS NOT NULL AND octet_length(value) > 0 THEN TRY(decode(value)) END AS txt
+           FROM topic_messages WHERE topic = 'listen_events')
+SELECT kafka_partition, kafka_offset, 1 AS batch, NULL::VARCHAR AS appVersion FROM r
+UNION ALL
+SELECT kafka_partition, kafka_offset, 2,
+  CASE WHEN json_valid(txt) AND json_type(txt::JSON) = 'OBJECT' AND json_type(txt::JSON, '$.appVersion') NOT IN ('NULL', 'OBJECT', 'ARRAY')
+       THEN json_extract_string(txt::JSON, '$.appVersion') END FROM r"""
