@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventmart.functions import epoch_ms_to_timestamp
+from eventmart.operators.ingest import parsed_fields
 from eventmart.schemas import TOPICS, all_event_fields, event_fields
 
 EVENT_KEY = ["topic", "userId", "sessionId", "itemInSession"]
@@ -35,11 +36,11 @@ def parse_all_topics(messages: DataFrame) -> DataFrame:
         F.col("timestamp").alias("kafka_timestamp"),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
-        F.from_json(F.col("value").cast("string"), schema).alias("data"),
+        parsed_fields(F.col("value").cast("string"), schema),
     )
     cols = []
     for name, _ in fields:
-        v = F.col(f"data.{name}")
+        v = F.col(name)
         if len(owners[name]) < len(TOPICS):
             v = F.when(F.col("topic").isin(*owners[name]), v)
         cols.append(v.alias(name))

@@ -30,14 +30,15 @@ def distinct_messages(messages: DataFrame, keys: tuple[str, ...] = ("topic", "pa
     return messages.dropDuplicates(list(keys))
 
 
-def parse_events(messages: DataFrame, topic: str) -> Column:
-    """The value parsed as the topic's JSON event.
+def parsed_fields(json_text: Column, schema: T.StructType) -> Column:
+    """A generator yielding the fields of a JSON payload as columns, parsed once.
 
-    A field whose JSON value does not fit its type is null while the rest of the
-    event is kept; a number sent to a text field is kept as its text; unknown
-    fields are ignored; a null, empty or malformed value gives a null struct.
+    Written as ``inline(array(from_json(...)))`` rather than ``from_json(...).*``:
+    filters on parsed fields cannot be pushed below a generator, so the optimizer
+    does not re-parse the payload once per filtered field.  A null struct still
+    yields one row of nulls, so no message is lost.
     """
-    return F.from_json(F.col("value").cast("string"), event_schema(topic))
+    return F.inline(F.array(F.from_json(json_text, schema)))
 
 
 def raw_envelope(messages: DataFrame, topic: str, now: Column | None = None) -> DataFrame:
@@ -47,15 +48,20 @@ def raw_envelope(messages: DataFrame, topic: str, now: Column | None = None) ->
         F.col("topic").alias("kafka_topic"),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),
-        parse_events(messages, topic).alias("data"),
+        parsed_fields(F.col("value").cast("string"), event_schema(topic)),
     )
-    fields = [F.col(f"data.{name}").alias(name) for name, _ in event_fields(topic)]
     ingested = (now if now is not None else F.current_timestamp()).alias("ingestion_timestamp")
-    return parsed.select(*[F.col(c) for c in ENVELOPE], *fields, ingested)
+    return parsed.select(*[F.col(c) for c in ENVELOPE], *[F.col(n) for n, _ in event_fields(topic)], ingested)
 
 
 def raw_table(messages: DataFrame, topic: str, now: Column | None = None) -> DataFrame:
-    """Batch raw table of one topic: one row per distinct (partition, offset)."""
+    """Batch raw table of one topic: one row per distinct (partition, offset).
+
+    Parsing follows Spark's JSON reader: a field whose value does not fit its
+    type is null while the rest of the event is kept; a number sent to a text
+    field is kept as its text; unknown fields are ignored; a null, empty or
+    malformed value gives a row of nulls.
+    """
     one_topic = topic_messages(messages, topic).select("topic", "partition", "offset", "timestamp", "value")
     return raw_envelope(distinct_messages(one_topic, ("partition", "offset")), topic, now)
 
