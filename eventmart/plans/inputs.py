@@ -1,8 +1,12 @@
-"""The shared inputs of the batch jobs, built lazily from one data folder.
-
-Nothing here is cached or collected: each property is a DataFrame plan, and
-every job builds only the parts it reads, so Catalyst prunes columns and
-pushes the topic filter into the Parquet scan.
+"""The shared inputs of the batch jobs, built from one data folder.
+
+Each property is a DataFrame plan built on first use, so a job builds only
+the parts it reads and Catalyst prunes columns and pushes the topic filter
+into the Parquet scan.  The one exception is the bronze listen table: most
+silver and gold jobs read it from several branches (history, places, facts),
+so it is parsed once and materialized with ``checkpoint()`` into the
+session's checkpoint folder.  That also fixes its random ``bronze_id`` and
+ingestion time for every branch.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.operators import dimensions, history, ingest, star
 from eventmart.schemas import LISTEN
+from eventmart.session import checkpoint_root
 from eventmart.sources import tables
 
 
@@ -35,7 +40,8 @@ class Inputs:
 
     @cached_property
     def listens(self) -> DataFrame:
-        return self.bronze(LISTEN)
+        checkpoint_root(self.spark)
+        return self.bronze(LISTEN).checkpoint()
 
     @cached_property
     def catalog(self) -> DataFrame:

@@ -114,3 +114,12 @@ def test_failed_login_streaks(spark):
                                      "success boolean, ts long, kafka_partition int, kafka_offset long, t timestamp")
     got = sorted((r.failures, r.first_t) for r in behaviour.failed_login_streaks(ev).collect())
     assert got == [(3, base), (5, base + dt.timedelta(minutes=4))]
+
+
+def test_nearest_tracks_with_small_blocks_match_brute_force(spark, sf001):
+    from eventmart.operators.similarity import nearest_tracks
+    from eventmart.plans.silver import SIMILAR_SONGS_BY_FEATURES_SQL
+    from tests.helpers import duck_rows, rows_of
+
+    got = nearest_tracks(tables.track_features(spark, sf001), block_size=8)
+    assert rows_of(got) == duck_rows(sf001, SIMILAR_SONGS_BY_FEATURES_SQL, got.columns)

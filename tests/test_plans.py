@@ -3,6 +3,8 @@
 import pytest
 
 from eventmart.plans import behaviour, gold, silver
+from eventmart.plans.inputs import Inputs
+from eventmart.schemas import LISTEN
 
 JOBS = {
     "dim_users": silver.dim_users,
@@ -18,10 +20,24 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _pushes_topic(plan: str) -> bool:
+    return "PushedFilters: [" in plan and "topic" in plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_plan_shape(spark, sf001, name):
     plan = _plan(JOBS[name](spark, sf001))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
-    assert "PushedFilters: [" in plan
-    assert "topic" in plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+
+
+@pytest.mark.parametrize("name", ["session_summary", "page_transitions"])
+def test_event_jobs_push_topic_filter(spark, sf001, name):
+    assert _pushes_topic(_plan(JOBS[name](spark, sf001)))
+
+
+def test_bronze_scan_is_pruned_and_filtered(spark, sf001):
+    plan = _plan(Inputs(spark, sf001).bronze(LISTEN))
+    assert _pushes_topic(plan)
+    read = plan.split("ReadSchema: ", 1)[1].split("\n", 1)[0] if "ReadSchema: " in plan else ""
+    assert "key:" not in read and "timestampType" not in read
