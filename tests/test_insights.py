@@ -123,3 +123,23 @@ def test_nearest_tracks_with_small_blocks_match_brute_force(spark, sf001):
 
     got = nearest_tracks(tables.track_features(spark, sf001), block_size=8)
     assert rows_of(got) == duck_rows(sf001, SIMILAR_SONGS_BY_FEATURES_SQL, got.columns)
+
+
+def test_recommendations_are_unplayed_distinct_and_ranked(spark, data_root):
+    from eventmart.operators.recommend import recommend_songs
+
+    ev = _events(spark, f"{data_root}/sf0.001")
+    recs = recommend_songs(ev).cache()
+    played = sketches.song_plays(ev).select("userId", "song", "artist").distinct()
+    assert recs.join(played, ["userId", "song", "artist"]).count() == 0
+    songs = sketches.song_plays(ev).select("song", "artist").distinct().count()
+    per_user = {r.userId: r for r in recs.groupBy("userId").agg(
+        F.count(F.lit(1)).alias("c"), F.count_distinct("song", "artist").alias("u"),
+        F.min("rank").alias("lo"), F.max("rank").alias("hi")).collect()}
+    plays_per_user = {r.userId: r.n for r in played.groupBy("userId").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for user, n in plays_per_user.items():
+        expect = min(10, songs - n)
+        r = per_user.get(user)
+        assert (r.c if r else 0) == expect
+        if r:
+            assert r.u == r.c and r.lo == 1 and r.hi == r.c
