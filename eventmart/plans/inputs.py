@@ -2,11 +2,12 @@
 
 Each property is a DataFrame plan built on first use, so a job builds only
 the parts it reads and Catalyst prunes columns and pushes the topic filter
-into the Parquet scan.  The one exception is the bronze listen table: most
-silver and gold jobs read it from several branches (history, places, facts),
-so it is parsed once and materialized with ``checkpoint()`` into the
-session's checkpoint folder.  That also fixes its random ``bronze_id`` and
-ingestion time for every branch.
+into the Parquet scan.  The exceptions are the tables that gold jobs read from
+several branches: the bronze listen table (history, places and facts all
+read it), the user history and the place dimension.  Each is built once and
+materialized with ``checkpoint()`` into the session's checkpoint folder, as
+a pipeline would write its silver tables.  That also fixes the random
+``bronze_id`` and ingestion time for every branch.
 """
 
 from __future__ import annotations
@@ -53,11 +54,11 @@ class Inputs:
 
     @cached_property
     def dim_users(self) -> DataFrame:
-        return history.dim_users(self.listens)
+        return history.dim_users(self.listens).checkpoint()
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return dimensions.dim_location(dimensions.location_candidates(self.listens), self.states)
+        return dimensions.dim_location(dimensions.location_candidates(self.listens), self.states).checkpoint()
 
     @cached_property
     def dim_songs(self) -> DataFrame:
