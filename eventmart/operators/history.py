@@ -56,10 +56,11 @@ def user_observations(listens: DataFrame) -> DataFrame:
 
 
 def change_flags(obs: DataFrame, key: str = "userId", time: str = "t",
-                 tracked: Sequence[str] = TRACKED) -> DataFrame:
+                 tracked: Sequence[str] = TRACKED, bucket: str | None = None) -> DataFrame:
     """Adds ``prev_<col>`` for each tracked column, ``is_first`` and ``changed``: the first
-    row, or any tracked value differs from the previous row (null equals null only)."""
-    flagged = previous_values(obs, [key], time, list(tracked), hour_bucket(time))
+    row, or any tracked value differs from the previous row (null equals null only).
+    ``bucket`` names an existing hour-bucket column to order within; by default one is derived."""
+    flagged = previous_values(obs, [key], time, list(tracked), bucket or hour_bucket(time))
     same = F.lit(True)
     for c in tracked:
         same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
@@ -72,12 +73,17 @@ def change_flags(obs: DataFrame, key: str = "userId", time: str = "t",
 
 def build_history(obs: DataFrame, key: str = "userId", time: str = "t",
                   tracked: Sequence[str] = TRACKED) -> DataFrame:
-    """Full type-2 history from observations (userId, t, tracked values, registration_time)."""
-    flagged = change_flags(obs, key, time, tracked).select(key, time, *tracked, "registration_time", "changed")
+    """Full type-2 history from observations (userId, t, tracked values, registration_time).
+
+    One hour-bucket column is derived up front and carried through the ordered
+    steps, so the observations are shuffled by (user, hour) once and every
+    later step reuses that partitioning.
+    """
+    hb = "_hour"
+    obs = obs.withColumn(hb, hour_bucket(time))
+    flagged = change_flags(obs, key, time, tracked, hb).select(key, time, hb, *tracked, "registration_time", "changed")
     # Each observation belongs to the run that began at the latest change at or before it.
-    runs = running_aggregate(
-        flagged, [key], time, F.when(F.col("changed"), F.col(time)), "_start", hour_bucket(time), how="max"
-    )
+    runs = running_aggregate(flagged, [key], time, F.when(F.col("changed"), F.col(time)), "_start", hb, how="max")
     registration = runs.groupBy(key, "_start").agg(F.min("registration_time").alias("_reg"))
     starts = flagged.where("changed").select(key, time, *tracked)
     versions = starts.join(

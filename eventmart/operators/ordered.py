@@ -10,6 +10,9 @@ identical to the single-window form; only the bucket table is ordered per key,
 and it has at most one row per bucket.
 
 ``bucket`` must be a column that never decreases along ``order`` within a key.
+It may also name a column the frame already has; the column is then kept, and
+successive helpers over the same (key, bucket) partitioning reuse it instead
+of shuffling the rows again.
 """
 
 from __future__ import annotations
@@ -26,8 +29,10 @@ def _order_cols(order: str | Sequence[str]) -> list[str]:
     return [order] if isinstance(order, str) else list(order)
 
 
-def _with_bucket(df: DataFrame, bucket: Column) -> DataFrame:
-    return df.withColumn(_B, bucket)
+def _with_bucket(df: DataFrame, bucket: Column | str) -> tuple[DataFrame, str]:
+    if isinstance(bucket, str):
+        return df, bucket
+    return df.withColumn(_B, bucket), _B
 
 
 def previous_values(df: DataFrame, keys: Sequence[str], order: str | Sequence[str], values: Sequence[str],
@@ -44,19 +49,19 @@ def next_values(df: DataFrame, keys: Sequence[str], order: str | Sequence[str],
 
 def _neighbour(df, keys, order, values, bucket, prefix, forward):
     keys, order, values = list(keys), _order_cols(order), list(values)
-    d = _with_bucket(df, bucket)
+    d, b = _with_bucket(df, bucket)
     ord_struct = F.struct(*[F.col(c) for c in order])
     val_struct = F.struct(*[F.col(v).alias(v) for v in values])
     sort = [F.col(c) for c in order]
-    w_in = Window.partitionBy(*keys, _B).orderBy(*sort)
+    w_in = Window.partitionBy(*keys, b).orderBy(*sort)
     shift = F.lead if forward else F.lag
     inner = d.withColumn("_nb_in", shift(val_struct, 1).over(w_in))
     # One row per (key, bucket): its edge row, and the facing edge of the neighbouring bucket.
     pick = F.min_by if forward else F.max_by
-    edges = d.groupBy(*keys, _B).agg(pick(val_struct, ord_struct).alias("_edge"))
-    w_b = Window.partitionBy(*keys).orderBy(F.col(_B))
-    edges = edges.select(*keys, _B, shift(F.col("_edge"), 1).over(w_b).alias("_nb_out"))
-    joined = inner.join(edges, [*keys, _B], "left")
+    edges = d.groupBy(*keys, b).agg(pick(val_struct, ord_struct).alias("_edge"))
+    w_b = Window.partitionBy(*keys).orderBy(F.col(b))
+    edges = edges.select(*keys, b, shift(F.col("_edge"), 1).over(w_b).alias("_nb_out"))
+    joined = inner.join(edges, [*keys, b], "left")
     nb = F.coalesce(F.col("_nb_in"), F.col("_nb_out"))
     flag = "has_next" if forward else "has_prev"
     return joined.select(
@@ -75,14 +80,15 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: str | Sequence[
     """
     keys, order = list(keys), _order_cols(order)
     agg = {"max": F.max, "sum": F.sum, "min": F.min}[how]
-    d = _with_bucket(df, bucket).withColumn("_v", value)
+    d, b = _with_bucket(df, bucket)
+    d = d.withColumn("_v", value)
     frame_end = 0 if inclusive else -1
-    w_in = Window.partitionBy(*keys, _B).orderBy(*[F.col(c) for c in order]).rowsBetween(Window.unboundedPreceding, frame_end)
+    w_in = Window.partitionBy(*keys, b).orderBy(*[F.col(c) for c in order]).rowsBetween(Window.unboundedPreceding, frame_end)
     inner = d.withColumn("_in", agg("_v").over(w_in))
-    totals = d.groupBy(*keys, _B).agg(agg("_v").alias("_tot"))
-    w_b = Window.partitionBy(*keys).orderBy(F.col(_B)).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*keys, _B, agg("_tot").over(w_b).alias("_before"))
-    joined = inner.join(totals, [*keys, _B], "left")
+    totals = d.groupBy(*keys, b).agg(agg("_v").alias("_tot"))
+    w_b = Window.partitionBy(*keys).orderBy(F.col(b)).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*keys, b, agg("_tot").over(w_b).alias("_before"))
+    joined = inner.join(totals, [*keys, b], "left")
     if how == "sum":
         combined = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0))
     elif how == "max":
