@@ -267,14 +267,14 @@ def hourly_plays(events: DataFrame, hours: DataFrame) -> DataFrame:
     plays = _topic(events, LISTEN).where(F.col("t").isNotNull())
     per_user = plays.groupBy(F.date_trunc("hour", "t").alias("datetime"), "userId").agg(F.count(F.lit(1)).alias("n"))
     per_hour = per_user.groupBy("datetime").agg(F.sum("n").cast("long").alias("plays"), F.count(F.lit(1)).alias("listeners"))
-    cal = F.broadcast(hours.select("dateKey", "datetime", "dayOfWeek", "weekendFlag"))
+    cal = hours.select("dateKey", "datetime", "dayOfWeek", "weekendFlag")
     return per_hour.join(cal, "datetime").select("dateKey", "datetime", "dayOfWeek", "weekendFlag", "plays", "listeners")
 
 
 def weekend_weekday_plays(events: DataFrame, hours: DataFrame) -> DataFrame:
     """Plays, listeners and time listened on weekend versus other calendar hours, by level."""
     plays = _topic(events, LISTEN).where(F.col("t").isNotNull()).withColumn("datetime", F.date_trunc("hour", "t"))
-    cal = F.broadcast(hours.select("datetime", "weekendFlag"))
+    cal = hours.select("datetime", "weekendFlag")
     joined = plays.join(cal, "datetime")
     per_user = joined.groupBy("weekendFlag", "level", "userId").agg(
         F.count(F.lit(1)).alias("n"), F.sum("duration").alias("ms")

@@ -1,7 +1,8 @@
 """Nearest tracks by standardised audio features, exact, without comparing all pairs.
 
 Tracks are standardised (mean 0, population deviation 1; a constant feature
-becomes 0) and cut into blocks along one axis at quantiles of that axis.  Each
+becomes 0) and cut into blocks at quantiles of their projection on the
+principal axis, the direction of greatest spread.  Each
 track is first compared with its own block and the two beside it.  Since two
 tracks are at least as far apart as their axis values, a track whose fifth
 distance is below its margin to the unsearched blocks is settled.  Only the
@@ -29,6 +30,24 @@ def standardised(features: DataFrame, cols: list[str] = FEATURES) -> DataFrame:
     return rows.select("track_id", F.array(*scaled).alias("v"))
 
 
+def principal_axis(pts: DataFrame, dims: int) -> list[float]:
+    """Unit vector of greatest spread of the standardised points.
+
+    The covariance matrix is one aggregate of dims x dims numbers; its leading
+    eigenvector is found on the driver, which only ever holds that matrix.
+    """
+    import numpy as np
+
+    cov = pts.agg(*[F.covar_pop(F.col("v")[i], F.col("v")[j]).alias(f"c{i}_{j}")
+                    for i in range(dims) for j in range(i, dims)]).first()
+    m = np.zeros((dims, dims))
+    for i in range(dims):
+        for j in range(i, dims):
+            m[i, j] = m[j, i] = cov[f"c{i}_{j}"] or 0.0
+    _, vecs = np.linalg.eigh(m)
+    return [float(x) for x in vecs[:, -1]]
+
+
 def _distance(a: Column, b: Column) -> Column:
     return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, x: acc + x))
 
@@ -40,8 +59,17 @@ def _ranked(pairs: DataFrame, k: int) -> DataFrame:
 
 def nearest_tracks(features: DataFrame, k: int = 5, block_size: int = 512) -> DataFrame:
     """For each analysed track, the k nearest other tracks, ties by neighbour id."""
-    pts = standardised(features).withColumn("axis", F.col("v")[0]).checkpoint()
+    pts = standardised(features).checkpoint()
     n = pts.count()
+    if n > 1:
+        # Distances are never shorter than their projection on a unit vector, so any
+        # axis gives a valid bound; the direction of greatest spread prunes best.
+        u = principal_axis(pts, len(FEATURES))
+        axis = F.aggregate(F.zip_with(F.col("v"), F.array(*[F.lit(x) for x in u]), lambda a, b: a * b),
+                           F.lit(0.0), lambda acc, x: acc + x)
+    else:
+        axis = F.lit(0.0)
+    pts = pts.withColumn("axis", axis).checkpoint()
     if n == 0:
         return pts.select("track_id", F.lit(0).alias("rank"), F.lit("").alias("neighbour_id"), F.lit(0.0).alias("distance")).limit(0)
     blocks = max(1, -(-n // block_size))
@@ -67,7 +95,7 @@ def nearest_tracks(features: DataFrame, k: int = 5, block_size: int = 512) -> Da
     judged = (pts.join(kth, "track_id", "left")
               .withColumn("b_lo", F.greatest(F.col("block") - 1, F.lit(0)))
               .withColumn("b_hi", F.least(F.col("block") + 1, F.lit(last)))
-              .join(F.broadcast(lo_edge), "b_lo").join(F.broadcast(hi_edge), "b_hi"))
+              .join(lo_edge, "b_lo").join(hi_edge, "b_hi"))
     # Distance along the axis to the nearest track outside the searched blocks (none: infinite).
     below = F.when(F.col("b_lo") == 0, F.lit(float("inf"))).otherwise(F.col("axis") - F.col("lo_edge"))
     above = F.when(F.col("b_hi") == last, F.lit(float("inf"))).otherwise(F.col("hi_edge") - F.col("axis"))

@@ -3,10 +3,12 @@
 Each play is resolved to five dimension keys with left joins, so a miss
 leaves a null key and never drops or repeats the play.  Lookups that can match
 several dimension rows are first reduced to one row per join key.  The user
-lookup is a point-in-time merge (see ``history.resolve_versions``); the
-calendar, bounded by its span, is broadcast; the other dimensions grow with
-the catalogue and the feed, so the planner and adaptive execution choose
-between broadcast and shuffle joins from their real sizes.
+lookup is a point-in-time merge (see ``history.resolve_versions``).  No
+dimension carries a broadcast hint: the catalogue, places and users grow with
+the data, and even the calendar grows with the span of event times it must
+cover, so the planner and adaptive execution choose between broadcast and
+shuffle joins from their real sizes (a generated calendar has an exact row
+count), and split skewed join keys such as hit songs.
 """
 
 from __future__ import annotations
@@ -65,7 +67,7 @@ def resolve_keys(play_rows: DataFrame, users: DataFrame, artists: DataFrame, son
         & (p["lat"] == F.col("_lat")) & (p["lon"] == F.col("_lon")),
         "left",
     )
-    cal = F.broadcast(hours.select(F.col("datetime").alias("_hour"), "dateKey"))
+    cal = hours.select(F.col("datetime").alias("_hour"), "dateKey")
     p = p.withColumn("_h", utc_hour("timestamp")).join(cal, F.col("_h") == F.col("_hour"), "left")
     return p.select(
         "userKey", "artistKey", "songKey", "dateKey", "locationKey", "timestamp",
@@ -120,7 +122,7 @@ def wide_fact(fact: DataFrame, users: DataFrame, artists: DataFrame, songs: Data
     w = w.join(d["users"], "userKey", "inner")
     w = w.join(d["songs"], "songKey", "inner")
     w = w.join(d["locations"], "locationKey", "inner")
-    w = w.join(F.broadcast(d["hours"]), "dateKey", "inner")
+    w = w.join(d["hours"], "dateKey", "inner")
     w = w.join(d["artists"], "artistKey", "inner")
     return w.select(*WIDE_COLUMNS)
 
