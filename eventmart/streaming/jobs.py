@@ -7,7 +7,7 @@ resulting table read back as a batch DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions import epoch_ms_to_timestamp
@@ -165,24 +165,60 @@ def live_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+RETRY_WINDOW_SECONDS = 10 * 60
+
+
+def mark_repeats(batch: DataFrame, seen: DataFrame | None, window_seconds: int = RETRY_WINDOW_SECONDS) -> DataFrame:
+    """The new messages of a batch, each with ``kept``: false for a producer retry.
+
+    A repeated delivery shares (topic, partition, offset) with an earlier row and
+    is not returned at all.  A retry has a byte-equal non-empty value in the
+    same topic as the message just before it in (timestamp, partition, offset)
+    order, less than ``window_seconds`` earlier.  Copies of one payload are
+    few, so the window per (topic, value) is small.  ``seen`` holds the
+    messages of earlier batches (kept or not); only its rows from the last
+    ``window_seconds`` before this batch, and at or above its lowest offset,
+    are compared.
+    """
+    cols = ["topic", "partition", "offset", "timestamp", "value"]
+    once = batch.select(*cols).dropDuplicates(["topic", "partition", "offset"])
+    has_value = F.col("value").isNotNull() & (F.length("value") > 0)
+    rows = once.withColumn("_old", F.lit(False))
+    if seen is not None:
+        low = once.agg(F.min("timestamp"), F.min("offset")).first()
+        if low[0] is None:
+            return once.withColumn("kept", F.lit(True))
+        known = seen.where(F.col("offset") >= F.lit(low[1])).select("topic", "partition", "offset")
+        rows = rows.join(known, ["topic", "partition", "offset"], "left_anti")
+        recent = seen.where(F.col("timestamp") >= F.lit(low[0]) - F.expr(f"INTERVAL {window_seconds} SECONDS"))
+        rows = rows.unionByName(recent.select(*cols).withColumn("_old", F.lit(True)))
+    w = Window.partitionBy("topic", "value").orderBy("timestamp", "partition", "offset")
+    prev = F.lag("timestamp").over(w)
+    gap = F.unix_micros("timestamp") - F.unix_micros(prev)
+    retry = has_value & prev.isNotNull() & (gap < F.lit(window_seconds * 1_000_000))
+    return rows.withColumn("_retry", retry).where(~F.col("_old")).select(*cols, (~F.col("_retry")).alias("kept"))
+
+
 def stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed without repeated deliveries and producer retries.
+    """The feed without repeated deliveries and producer retries, as a checkpointed stream.
 
-    A repeated delivery has the same position and arrival time, so dropping
-    duplicates on (topic, partition, offset, timestamp) lets the watermark on
-    arrival time expire its state; retries are dropped when a byte-equal value
-    of the same topic arrived within the last ten minutes.
+    Each micro-batch is compared with itself and with the last ten minutes of
+    arrivals from earlier batches, so the comparison is bounded by that window
+    on arrival time, and the copy kept is always the first by (timestamp,
+    partition, offset).  Every distinct message is logged with its verdict;
+    the output is the kept ones.
     """
     root = new_work_dir(spark, "stream_message_dedup")
-    feed = _feed(spark, data_dir).withWatermark("timestamp", "10 minutes")
-    once = feed.dropDuplicates(["topic", "partition", "offset", "timestamp"])
-    has_value = F.col("value").isNotNull() & (F.length("value") > 0)
-    retried = once.where(has_value).dropDuplicatesWithinWatermark(["topic", "value"])
-    kept = retried.unionByName(once.where(~has_value | F.col("value").isNull()))
-    cols = ["topic", "partition", "offset", "timestamp", "value"]
-    writer = kept.select(*cols).writeStream.format("parquet").outputMode("append").option("path", f"{root}/messages")
-    await_all([incremental_run(writer, f"{root}/_checkpoint", "stream_message_dedup")])
-    return spark.read.parquet(f"{root}/messages")
+    path = f"{root}/messages"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        from eventmart.sources.sinks import read_if_exists
+
+        mark_repeats(batch, read_if_exists(spark, path)).write.mode("append").parquet(path)
+
+    q = incremental_run(_feed(spark, data_dir).writeStream.foreachBatch(write), f"{root}/_checkpoint", "stream_message_dedup")
+    await_all([q])
+    return spark.read.parquet(path).where("kept").drop("kept")
 
 
 def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -296,3 +332,12 @@ UNION ALL
 SELECT kafka_partition, kafka_offset, 2,
   CASE WHEN json_valid(txt) AND json_type(txt::JSON) = 'OBJECT' AND json_type(txt::JSON, '$.appVersion') NOT IN ('NULL', 'OBJECT', 'ARRAY')
        THEN json_extract_string(txt::JSON, '$.appVersion') END FROM r"""
+
+STREAM_MESSAGE_DEDUP_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", timestamp, value FROM topic_messages),
+v AS (SELECT *, lag(timestamp) OVER (PARTITION BY topic, value ORDER BY timestamp, partition, "offset") AS prev_ts
+      FROM m WHERE value IS NOT NULL AND octet_length(value) > 0)
+SELECT topic, partition, "offset", timestamp, value FROM v
+WHERE prev_ts IS NULL OR epoch_us(timestamp) - epoch_us(prev_ts) >= 600000000
+UNION ALL
+SELECT topic, partition, "offset", timestamp, value FROM m WHERE value IS NULL OR octet_length(value) = 0"""

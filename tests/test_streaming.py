@@ -74,3 +74,19 @@ def test_ingest_rerun_adds_nothing(spark, data_root):
     inp = Inputs(spark, data_dir)
     assert first == second
     assert first["listen_events"][0] == inp.raw("listen_events").count() == first["listen_events"][1]
+
+
+def test_message_dedup_across_batches_equals_one_shot(spark, data_root):
+    from eventmart.streaming.jobs import STREAM_MESSAGE_DEDUP_SQL, mark_repeats
+    from tests.helpers import duck_rows
+
+    data_dir = f"{data_root}/sf0.01"
+    m = spark.read.parquet(f"{data_dir}/topic_messages.parquet")
+    bounds = m.select(F.unix_seconds("timestamp").alias("s")).approxQuantile("s", [0.3, 0.6], 0.0)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    edges = [float("-inf")] + bounds + [float("inf")]
+    for i in range(3):
+        part = m.where((F.unix_seconds("timestamp") > edges[i]) & (F.unix_seconds("timestamp") <= edges[i + 1]))
+        mark_repeats(part, spark.read.parquet(folder) if i else None).write.mode("append").parquet(folder)
+    got = spark.read.parquet(folder).where("kept").drop("kept")
+    assert rows_of(got) == duck_rows(data_dir, STREAM_MESSAGE_DEDUP_SQL, got.columns)
