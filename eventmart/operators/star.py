@@ -47,6 +47,9 @@ def resolve_keys(play_rows: DataFrame, users: DataFrame, artists: DataFrame, son
                  user_days: DataFrame | None = None) -> DataFrame:
     """Plays with their five dimension keys; ``keep`` names extra play columns to carry.
 
+    ``hours`` is an hourly calendar without gaps, as ``dimensions.dim_datetime``
+    builds, keyed by epoch seconds.
+
     ``user_days`` is an optional precomputed (userId, _d, userKey) table, one row
     per user and day; with it every lookup is a plain equi-join, so the same
     function runs on a stream joined to static dimension snapshots.
@@ -67,8 +70,12 @@ def resolve_keys(play_rows: DataFrame, users: DataFrame, artists: DataFrame, son
         & (p["lat"] == F.col("_lat")) & (p["lon"] == F.col("_lon")),
         "left",
     )
-    cal = hours.select(F.col("datetime").alias("_hour"), "dateKey")
-    p = p.withColumn("_h", utc_hour("timestamp")).join(cal, F.col("_h") == F.col("_hour"), "left")
+    # The calendar holds every hour between its bounds and keys each by its epoch
+    # seconds, so the lookup is a range check against two scalars, not a join.
+    first_hour = hours.agg(F.min("datetime")).scalar()
+    last_hour = hours.agg(F.max("datetime")).scalar()
+    h = utc_hour("timestamp")
+    p = p.withColumn("dateKey", F.when((h >= first_hour) & (h <= last_hour), F.unix_timestamp(h)))
     return p.select(
         "userKey", "artistKey", "songKey", "dateKey", "locationKey", "timestamp",
         utc_date("timestamp").alias("date_part"), *keep,
