@@ -341,3 +341,56 @@ SELECT topic, partition, "offset", timestamp, value FROM v
 WHERE prev_ts IS NULL OR epoch_us(timestamp) - epoch_us(prev_ts) >= 600000000
 UNION ALL
 SELECT topic, partition, "offset", timestamp, value FROM m WHERE value IS NULL OR octet_length(value) = 0"""
+
+
+def ingest_topic(spark: SparkSession, data_dir: str, topic: str, bronze: bool) -> DataFrame:
+    """One topic moved from the feed to its raw table by a checkpointed stream (and on to its
+    bronze table by a second one when ``bronze``); returns the table read back."""
+    root = new_work_dir(spark, f"ingest_{topic}")
+    raw_path = f"{root}/raw/{topic}"
+    await_all([ingest.raw_query(_feed(spark, data_dir), topic, raw_path, f"{root}/_checkpoints/raw_{topic}")])
+    if not bronze:
+        return spark.read.parquet(raw_path)
+    bronze_path = f"{root}/bronze/{topic}"
+    await_all([ingest.bronze_query(spark, raw_path, bronze_path, f"{root}/_checkpoints/bronze_{topic}", topic)])
+    return spark.read.parquet(bronze_path)
+
+
+def raw_listen_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw table of the listen topic, appended by a checkpointed stream."""
+    return ingest_topic(spark, data_dir, LISTEN, bronze=False)
+
+
+def raw_page_view_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw table of the page view topic, appended by a checkpointed stream."""
+    return ingest_topic(spark, data_dir, "page_view_events", bronze=False)
+
+
+def raw_auth_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw table of the auth topic, appended by a checkpointed stream."""
+    return ingest_topic(spark, data_dir, AUTH, bronze=False)
+
+
+def raw_status_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw table of the status change topic, appended by a checkpointed stream."""
+    return ingest_topic(spark, data_dir, "status_change_events", bronze=False)
+
+
+def bronze_listen_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze table of the listen topic, enriched from the raw table as a stream."""
+    return ingest_topic(spark, data_dir, LISTEN, bronze=True)
+
+
+def bronze_page_view_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze table of the page view topic, enriched from the raw table as a stream."""
+    return ingest_topic(spark, data_dir, "page_view_events", bronze=True)
+
+
+def bronze_auth_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze table of the auth topic, enriched from the raw table as a stream."""
+    return ingest_topic(spark, data_dir, AUTH, bronze=True)
+
+
+def bronze_status_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze table of the status change topic, enriched from the raw table as a stream."""
+    return ingest_topic(spark, data_dir, "status_change_events", bronze=True)

@@ -90,3 +90,19 @@ def test_message_dedup_across_batches_equals_one_shot(spark, data_root):
         mark_repeats(part, spark.read.parquet(folder) if i else None).write.mode("append").parquet(folder)
     got = spark.read.parquet(folder).where("kept").drop("kept")
     assert rows_of(got) == duck_rows(data_dir, STREAM_MESSAGE_DEDUP_SQL, got.columns)
+
+
+def test_streamed_raw_and_bronze_equal_batch_tables(spark, data_root):
+    from eventmart.plans import feed
+    from eventmart.streaming import jobs
+
+    data_dir = f"{data_root}/sf0.001"
+    run_time = {"ingestion_timestamp", "ingestion_date", "bronze_id"}
+    for name in ("raw_page_view_events", "bronze_auth_events"):
+        streamed, batch = getattr(jobs, name)(spark, data_dir), getattr(feed, name)(spark, data_dir)
+        assert streamed.columns == batch.columns
+        cols = [c for c in batch.columns if c not in run_time]
+        assert rows_of(streamed, cols) == rows_of(batch, cols)
+    bronze = jobs.bronze_listen_events(spark, data_dir)
+    assert bronze.select("bronze_id").distinct().count() == bronze.count()
+    assert bronze.where("bronze_id IS NULL").count() == 0
