@@ -394,3 +394,17 @@ def bronze_auth_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_status_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze table of the status change topic, enriched from the raw table as a stream."""
     return ingest_topic(spark, data_dir, "status_change_events", bronze=True)
+
+
+def fact_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table as the pipeline writes it: dimensions built first, then the bronze listen
+    stream resolved against them and appended by date with a checkpoint."""
+    from eventmart.operators.star import FACT_COLUMNS
+    from eventmart.streaming.pipeline import run_facts
+
+    facts = run_facts(spark, data_dir, new_work_dir(spark, "fact_stream"), covering=False)
+    if facts is None:
+        from eventmart.plans.inputs import Inputs
+
+        return Inputs(spark, data_dir).fact_stream.limit(0)
+    return facts.select(*FACT_COLUMNS)

@@ -26,8 +26,9 @@ from eventmart.streaming import ingest
 from eventmart.streaming.runner import await_all, incremental_run
 
 
-def build_silver(spark: SparkSession, data_dir: str, root: str) -> None:
-    """Write the five dimensions and the user-day lookup from the bronze listen table."""
+def build_silver(spark: SparkSession, data_dir: str, root: str, covering: bool = True) -> None:
+    """Write the five dimensions and the user-day lookup from the bronze listen table.
+    With ``covering`` the calendar is widened to every play's hour."""
     listens = spark.read.parquet(f"{root}/bronze/{LISTEN}")
     catalog = read_table(spark, data_dir, "song_catalog")
     states = read_table(spark, data_dir, "state_codes")
@@ -37,7 +38,8 @@ def build_silver(spark: SparkSession, data_dir: str, root: str) -> None:
     overwrite_table(dimensions.dim_location(dimensions.location_candidates(listens), states), f"{root}/silver/dim_location")
     overwrite_table(dimensions.dim_songs(catalog), f"{root}/silver/dim_songs")
     overwrite_table(dimensions.dim_artists(catalog), f"{root}/silver/dim_artists")
-    overwrite_table(dimensions.covering_calendar(spark, plays), f"{root}/silver/dim_datetime")
+    calendar = dimensions.covering_calendar(spark, plays) if covering else dimensions.dim_datetime(spark)
+    overwrite_table(calendar, f"{root}/silver/dim_datetime")
     overwrite_table(star.user_day_keys(plays, users), f"{root}/silver/user_day_keys")
 
 
@@ -57,11 +59,17 @@ def fact_query(spark: SparkSession, root: str):
     return incremental_run(writer, f"{root}/_checkpoints/fact_stream", "fact_stream")
 
 
-def run_pipeline(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Run every stage in order under ``root`` and return the wide view."""
+def run_facts(spark: SparkSession, data_dir: str, root: str, covering: bool = True) -> DataFrame | None:
+    """Ingest the feed, build the dimensions, then stream the facts; returns the fact table."""
     ingest.multi_topic_ingest(spark, message_stream(spark, table_path(data_dir, "topic_messages")), root)
-    build_silver(spark, data_dir, root)
+    build_silver(spark, data_dir, root, covering)
     await_all([fact_query(spark, root)])
+    return read_if_exists(spark, f"{root}/gold/fact_stream")
+
+
+def run_pipeline(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Run every stage in order under ``root`` and return the wide view."""
+    run_facts(spark, data_dir, root)
     s = silver_tables(spark, root)
     facts = read_if_exists(spark, f"{root}/gold/fact_stream")
     if facts is None:
