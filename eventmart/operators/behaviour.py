@@ -361,3 +361,14 @@ def catalog_popularity_compare(events: DataFrame, track_plays: DataFrame) -> Dat
     ranked = dense_rank_desc(base, "listen_count", "published_rank")
     ranked = dense_rank_desc(ranked, "observed", "observed_rank")
     return ranked.select("track_id", "listen_count", "observed", "published_rank", "observed_rank")
+
+
+def plays_by_hour_of_week(events: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per UTC day of week (Sunday = 1) and hour of day."""
+    plays = _topic(events, LISTEN).where(F.col("t").isNotNull())
+    per_user = plays.groupBy(F.dayofweek("t").alias("dayOfWeek"), F.hour("t").alias("hour"), "userId").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_user.groupBy("dayOfWeek", "hour").agg(
+        F.sum("n").cast("long").alias("plays"), F.count(F.lit(1)).alias("listeners")
+    )

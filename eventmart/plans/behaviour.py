@@ -129,6 +129,11 @@ def user_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.user_profile_changes(_events(spark, data_dir))
 
 
+def plays_by_hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and listeners per weekday and hour, for capacity planning."""
+    return B.plays_by_hour_of_week(_events(spark, data_dir))
+
+
 def catalog_popularity_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published play counts against observed plays per track."""
     return B.catalog_popularity_compare(_events(spark, data_dir), tables.track_plays(spark, data_dir))
@@ -330,3 +335,7 @@ FROM o JOIN (SELECT o2.userId, (sum(o2.is_change) OVER w2) AS k, o2.implies FROM
                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) m
   ON m.userId = o.userId AND m.k = o.changes_before
 WHERE o.level IS NOT NULL AND m.implies IS NOT NULL AND o.level <> m.implies"""
+
+PLAYS_BY_HOUR_OF_WEEK_SQL = f"""
+SELECT (dayofweek(t) + 1)::INTEGER AS dayOfWeek, hour(t)::INTEGER AS hour, count(*) AS plays, count(DISTINCT userId) AS listeners
+FROM ({_EVENTS}) WHERE topic = 'listen_events' AND t IS NOT NULL GROUP BY 1, 2"""
