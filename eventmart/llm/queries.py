@@ -5,13 +5,20 @@ Each function takes the session and the folder, and returns the operator's resul
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import ngram_model, simhash
+from eventmart.llm import bin_packing, ngram_model, retrieval_packing, simhash
 from eventmart.sources.tables import read_table
 
 
+def _ranks() -> str:
+    """Rank file of the byte-level vocabulary with 50,257 ids."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def _remainder(n: int) -> Column:
     """A fixed split of the documents into ``n`` parts by the checksum of their id."""
     return F.crc32(F.col("doc_id").cast("string")) % n
@@ -29,3 +36,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id among its near duplicates."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle=3, distance=3)
+
+
+def packed_token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token ids in sequences of 1,024, packed by best fit."""
+    return bin_packing.pack(read_table(spark, data_dir, "documents"), _ranks(), window=1024)
+
+
+def retrieval_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document goes in sequences of similar documents, with a checksum of its ids."""
+    pieces = retrieval_packing.pack(read_table(spark, data_dir, "documents"), _ranks(), window=1024)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

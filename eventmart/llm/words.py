@@ -15,9 +15,8 @@ SPACE = b" \t\n\v\f\r"
 _SLICE = 1 << 16
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_space = re.compile(rb"[ \t-\r]")
-_is_space = np.isin(np.arange(256), list(SPACE))
-_values = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64) + np.uint64(1)
+_values = np.arange(1, 257, dtype=np.uint64)
+_folded = _values[np.frombuffer(bytes(range(256)).lower(), np.uint8)]
 _tables: list[np.ndarray] = []
 
 
@@ -36,24 +35,26 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end byte of each word (a run without ASCII white space).
+def hash_words(data: bytes, between: bytes = SPACE, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end byte of each word (a run without the bytes ``between``).
 
-    A-Z count as a-z.  The text is taken in slices that end between words, so memory
+    With ``fold``, A-Z count as a-z.  The text is taken in slices that end between words, so memory
     follows the number of words, not eight times the number of bytes.
     """
+    is_space, values = np.isin(np.arange(256), list(between)), _folded if fold else _values
+    breaks = re.compile(b"[" + re.escape(between) + b"]")
     parts, at = [], 0
     while at < len(data):
-        found = _space.search(data, at + _SLICE)
+        found = breaks.search(data, at + _SLICE)
         stop = found.start() if found else len(data)
         piece = np.frombuffer(data, np.uint8, stop - at, at)
         power, inverse = _powers(len(piece))
         space = np.ones(len(piece) + 2, bool)
-        space[1:-1] = _is_space[piece]
+        space[1:-1] = is_space[piece]
         edges = np.flatnonzero(space[1:] != space[:-1])
         starts, ends = edges[::2], edges[1::2]
         sums = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(_values[piece] * power[: len(piece)], out=sums[1:])
+        np.cumsum(values[piece] * power[: len(piece)], out=sums[1:])
         parts.append((mix((sums[ends] - sums[starts]) * inverse[starts]), starts + at, ends + at))
         at = stop
     if not parts:
