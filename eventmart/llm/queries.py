@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import bin_packing, ngram_model, retrieval_packing, simhash
+from eventmart.llm import bin_packing, decontaminate, ngram_model, retrieval_packing, simhash
 from eventmart.sources.tables import read_table
 
 
@@ -47,3 +47,8 @@ def retrieval_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document goes in sequences of similar documents, with a checksum of its ids."""
     pieces = retrieval_packing.pack(read_table(spark, data_dir, "documents"), _ranks(), window=1024)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark text that a document holds, with up to 5 % of its characters changed."""
+    return decontaminate.find_benchmark_texts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
