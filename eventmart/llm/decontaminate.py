@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.llm.words import characters, gram_hashes
+
 _BLOCK_CHARS = 20_000_000
 _TEXT_CHARS = 2_000_000
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BITS = 24
 
 
@@ -55,40 +56,18 @@ def normalised(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
-def _codes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<u4")
-
-
-def _grams(codes: np.ndarray, q: int) -> np.ndarray:
-    """Hash of the ``q`` characters from each place on."""
-    hashes, size = codes.astype(np.uint64), 1
-    out, done = None, 0
-    with np.errstate(over="ignore"):
-        while True:
-            if q & size:
-                shift = np.uint64(pow(int(_FACTOR), size, 1 << 64))
-                out = hashes if out is None else out[: len(hashes) - done] * shift + hashes[done:][: len(out)]
-                done += size
-            if 2 * size > q:
-                break
-            hashes = hashes[:-size] * np.uint64(pow(int(_FACTOR), size, 1 << 64)) + hashes[size:]
-            size *= 2
-    out = out[: max(0, len(codes) - q + 1)]
-    return out ^ (out >> np.uint64(29))
-
-
 class _Items:
     """The q-grams of all items, sorted, with a table of bits that most other q-grams miss."""
 
     def __init__(self, items: list[tuple[int, str]], edits: float, q: int):
         self.ids, self.texts, self.q = [i for i, _ in items], [t for _, t in items], q
-        self.codes = [_codes(t) for t in self.texts]
+        self.codes = [characters(t) for t in self.texts]
         self.sizes = np.array([len(c) for c in self.codes], np.int64)
         self.budget = (self.sizes * edits).astype(np.int64)
         # With no q-gram certain to remain, fewer edits are allowed: as many as leave one.
         self.budget = np.maximum(np.minimum(self.budget, (self.sizes - q) // q), 0)
         self.least = self.sizes - q + 1 - self.budget * q
-        grams = [_grams(c, q) if len(c) >= q else np.empty(0, np.uint64) for c in self.codes]
+        grams = [gram_hashes(c, q) if len(c) >= q else np.empty(0, np.uint64) for c in self.codes]
         owner = np.repeat(np.arange(len(items)), [len(g) for g in grams])
         place = np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.empty(0, np.int64)
         every = np.concatenate(grams) if grams else np.empty(0, np.uint64)
@@ -125,11 +104,11 @@ def _regions(texts: list[str], index: _Items) -> Iterator[tuple[int, int, int, i
         for d, text in enumerate(texts):
             if (at := text.find(index.texts[i])) >= 0:
                 yield d, i, at, at + len(index.texts[i]), 0
-    joined = _codes("\n".join(texts))  # normalised texts have no line ends of their own
+    joined = characters("\n".join(texts))  # normalised texts have no line ends of their own
     if len(joined) < index.q or not len(index.grams):
         return
     firsts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    grams = _grams(joined, index.q)
+    grams = gram_hashes(joined, index.q)
     at = np.flatnonzero(index.some[grams >> np.uint64(64 - _BITS)])
     low, high = (np.searchsorted(index.grams, grams[at], side) for side in ("left", "right"))
     at, low, times = at[high > low], low[high > low], (high - low)[high > low]

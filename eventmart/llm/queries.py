@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import bin_packing, decontaminate, ngram_model, retrieval_packing, simhash
+from eventmart.llm import bin_packing, decontaminate, language, ngram_model, quality, retrieval_packing, simhash
+from eventmart.llm.tables import save
+from eventmart.session import new_work_dir
 from eventmart.sources.tables import read_table
 
 
@@ -52,3 +54,19 @@ def retrieval_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark text that a document holds, with up to 5 % of its characters changed."""
     return decontaminate.find_benchmark_texts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; one fifth of them is held out of the training."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language.train(docs.where(_remainder(5) != 0))
+    return language.predict(docs, model).select("doc_id", (_remainder(5) == 0).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def quality_scores(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
+    """Quality of every document of the table, or of ``docs``; one fifth of the labels is held out."""
+    docs = read_table(spark, data_dir, "documents") if docs is None else docs
+    found = save(quality.features(docs), new_work_dir(spark, "quality"), "features")
+    labels = read_table(spark, data_dir, "labels").where(_remainder(5) != 0).select("doc_id", "quality")
+    scored = found.select("doc_id", quality.train(found.join(labels, "doc_id")).score().alias("score"))
+    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= quality.CUT).cast("int").alias("predicted"))

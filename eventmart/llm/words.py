@@ -79,3 +79,26 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * power[: len(hashes)], out=sums[1:])
     return mix((sums[length:] - sums[:n]) * inverse[:n])
+
+
+def characters(text: str) -> np.ndarray:
+    """The text's code points."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
+    """Hash of the ``q`` characters from each place on."""
+    hashes, size = codes.astype(np.uint64), 1
+    out, done = None, 0
+    with np.errstate(over="ignore"):
+        while True:
+            if q & size:
+                shift = np.uint64(pow(int(_FACTOR), size, 1 << 64))
+                out = hashes if out is None else out[: len(hashes) - done] * shift + hashes[done:][: len(out)]
+                done += size
+            if 2 * size > q:
+                break
+            hashes = hashes[:-size] * np.uint64(pow(int(_FACTOR), size, 1 << 64)) + hashes[size:]
+            size *= 2
+    out = out[: max(0, len(codes) - q + 1)]
+    return out ^ (out >> np.uint64(29))

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from eventmart.llm import decontaminate
+from eventmart.llm import decontaminate, words
 
 
 def least_edits(item, text):
@@ -67,7 +67,7 @@ def test_finds_what_a_plain_search_finds(tables):
 def test_grams_are_equal_where_characters_are():
     codes = np.array([1, 2, 3, 4, 5, 6, 7, 1, 2, 3, 4, 5, 6], np.uint32)
     for q in (1, 3, 5, 6):
-        grams = decontaminate._grams(codes, q)
+        grams = words.gram_hashes(codes, q)
         assert len(grams) == len(codes) - q + 1
         assert {(i, j) for i in range(len(grams)) for j in range(len(grams)) if grams[i] == grams[j]} == {
             (i, j) for i in range(len(grams)) for j in range(len(grams)) if (codes[i : i + q] == codes[j : j + q]).all()}
