@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from eventmart.llm.words import characters, gram_hashes
 
 _BLOCK_CHARS = 20_000_000
-_TEXT_CHARS = 2_000_000
-_BITS = 24
+_TEXT_CHARS = 200_000
+_BITS = 20
 
 
-def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, edits: float = 0.05, q: int = 8) -> DataFrame:
+def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, edits: float = 0.05, q: int = 12) -> DataFrame:
     """Columns doc_id, item_id, start, end, edits: each item that a document holds, once.
 
     ``edits`` is the budget as a share of the item's characters. ``start`` and ``end``
@@ -131,6 +131,10 @@ def _regions(texts: list[str], index: _Items) -> Iterator[tuple[int, int, int, i
             middle = from_ + wide // 2 + int(index.sizes[i]) // 2
             d = int(np.searchsorted(firsts, min(max(middle, 0), len(joined) - 1), "right")) - 1
             begin, end = max(from_, int(firsts[d])), min(from_ + wide + int(index.sizes[i]) + int(index.budget[i]), int(firsts[d + 1]) - 1)
+            at = texts[d].find(index.texts[i], begin - int(firsts[d]), end - int(firsts[d]))
+            if at >= 0 or best.get((d, i), (0, 0, 1))[2] == 0:
+                best[d, i] = best[d, i] if at < 0 else (at, at + int(index.sizes[i]), 0)
+                continue
             found = align(index.codes[i], joined[begin:end], int(index.budget[i]), from_ - begin, wide)
             if found and found[2] < best.get((d, i), (0, 0, 1 << 30))[2]:
                 first = begin - int(firsts[d])

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import bin_packing, decontaminate, language, ngram_model, quality, retrieval_packing, simhash
+from eventmart.llm import bin_packing, decontaminate, language, metric_tree, ngram_model, quality, retrieval_packing, simhash
 from eventmart.llm.tables import save
 from eventmart.session import new_work_dir
 from eventmart.sources.tables import read_table
@@ -70,3 +70,9 @@ def quality_scores(spark: SparkSession, data_dir: str, docs: DataFrame | None =
     labels = read_table(spark, data_dir, "labels").where(_remainder(5) != 0).select("doc_id", "quality")
     scored = found.select("doc_id", quality.train(found.join(labels, "doc_id")).score().alias("score"))
     return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= quality.CUT).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the greatest inner product with every fiftieth one."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", metric_tree.whole_numbers(F.col("embedding")).alias("vector"))
+    return metric_tree.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
