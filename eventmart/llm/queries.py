@@ -10,13 +10,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import bin_packing, decontaminate, language, metric_tree, ngram_model, quality, retrieval_packing, simhash
+from eventmart.llm import bin_packing, decontaminate, language, metric_tree, ngram_model, quality, retrieval_packing, sentence_spans, simhash, suffix_matches
 from eventmart.llm.tables import save
 from eventmart.session import new_work_dir
 from eventmart.sources.tables import read_table
 
 
-def _ranks() -> str:
+def ranks() -> str:
     """Rank file of the byte-level vocabulary with 50,257 ids."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -42,12 +42,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token ids in sequences of 1,024, packed by best fit."""
-    return bin_packing.pack(read_table(spark, data_dir, "documents"), _ranks(), window=1024)
+    return bin_packing.pack(read_table(spark, data_dir, "documents"), ranks(), window=1024)
 
 
 def retrieval_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document goes in sequences of similar documents, with a checksum of its ids."""
-    pieces = retrieval_packing.pack(read_table(spark, data_dir, "documents"), _ranks(), window=1024)
+    pieces = retrieval_packing.pack(read_table(spark, data_dir, "documents"), ranks(), window=1024)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
@@ -76,3 +76,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five embeddings with the greatest inner product with every fiftieth one."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", metric_tree.whole_numbers(F.col("embedding")).alias("vector"))
     return metric_tree.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def repeated_sentence_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of sentences that repeat those of an earlier document."""
+    return sentence_spans.repeated_sentences(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that repeat those of an earlier document, whatever sentences they cut through."""
+    return suffix_matches.repeated_passages(read_table(spark, data_dir, "documents"))

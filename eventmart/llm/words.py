@@ -70,15 +70,12 @@ def hash_texts(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, ends), prepend=0)
 
 
-def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the ``length`` words that start at each word (fewer results than words)."""
-    n = len(hashes) - length + 1
-    if n <= 0:
-        return np.empty(0, np.uint64)
+def span_hashes(hashes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the words from each of ``begins`` up to, not including, the one at ``ends``."""
     power, inverse = _powers(len(hashes))
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * power[: len(hashes)], out=sums[1:])
-    return mix((sums[length:] - sums[:n]) * inverse[:n])
+    return mix((sums[ends] - sums[begins]) * inverse[begins])
 
 
 def characters(text: str) -> np.ndarray:
