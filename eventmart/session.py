@@ -55,7 +55,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running eventmart jobs")
         root = tempfile.mkdtemp(prefix="eventmart-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

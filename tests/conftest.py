@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -8,12 +7,7 @@ from eventmart.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, driver_memory="4g")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
-    yield session
+    return build_session("local[4]", shuffle_partitions=8, driver_memory="4g")
 
 
 @pytest.fixture(scope="session")
