@@ -3,9 +3,9 @@
 Only the suffixes that begin at minimisers are kept: the words where the hash of the next few
 is the least in a window. Equal passages have the same minimisers, so every passage of
 ``passage`` words has a kept suffix that agrees for its first ``_PREFIX`` words. Suffixes are
-sorted by those words. Next to the earliest of equal ones, each other is then compared word by
-word to the left and right, as far as the next minimiser can be; chained matches
-cover a passage of any length.
+sorted by those words and compared with the earliest of their equals. Matches that touch are
+joined, and each is then extended word by word to the left and right, as far as the next
+minimiser can be.
 
 Nothing shorter than ``_PREFIX`` words is reported. White space and case do not count. Null
 and empty texts have no suffixes and stay as they are.
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +38,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     folder = new_work_dir(docs.sparkSession, "suffixes")
     suffixes = docs.select("doc_id", "text").mapInArrow(_suffixes, "key long, doc_id long, first int")
-    pairs = save(later_copies(suffixes).select("doc_id", "first", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.first").alias("kept_first")), folder, "pairs")
-    wanted = pairs.select("doc_id", "first").unionByName(pairs.select(F.col("kept_doc_id").alias("doc_id"), F.col("kept_first").alias("first")))
-    wanted = wanted.groupBy("doc_id").agg(F.collect_set("first").alias("places"))
-    sides = save(docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(_sides, "doc_id long, first int, before binary, after binary"), folder, "sides")
-    kept = sides.select(*(F.col(c).alias(f"kept_{c}") for c in sides.columns))
-    return (pairs.join(sides, ["doc_id", "first"]).join(kept, ["kept_doc_id", "kept_first"])
-            .select("doc_id", "first", "kept_doc_id", "before", "after", "kept_before", "kept_after")
+    pairs = later_copies(suffixes).select("doc_id", "first", F.col("kept.doc_id").alias("kept_doc_id"), (F.col("kept.first") - F.col("first")).alias("shift"))
+    runs = pairs.groupBy("doc_id", "kept_doc_id", "shift").agg(F.sort_array(F.collect_list("first")).alias("places"))
+    runs = save(runs.mapInArrow(_chain, "doc_id long, kept_doc_id long, shift int, first int, last int"), folder, "runs")
+    moved = runs.select(F.col("kept_doc_id").alias("doc_id"), (F.col("first") + F.col("shift")).alias("first"), (F.col("last") + F.col("shift")).alias("last"))
+    wanted = runs.select("doc_id", "first", "last").unionByName(moved)
+    wanted = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("places"))
+    sides = save(docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(_sides, "doc_id long, first int, last int, before binary, after binary"), folder, "sides")
+    kept = sides.select(F.col("doc_id").alias("kept_doc_id"), F.col("first").alias("kept_first"), F.col("last").alias("kept_last"),
+                        F.col("before").alias("kept_before"), F.col("after").alias("kept_after"))
+    pairs = runs.withColumns({"kept_first": F.col("first") + F.col("shift"), "kept_last": F.col("last") + F.col("shift")})
+    return (pairs.join(sides, ["doc_id", "first", "last"]).join(kept, ["kept_doc_id", "kept_first", "kept_last"])
+            .select("doc_id", "first", "last", "kept_doc_id", "before", "after", "kept_before", "kept_after")
             .mapInArrow(_extend, "doc_id long, first int, last int, kept_doc_id long"))
 
 
@@ -83,35 +89,49 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["key", "doc_id", "first"])
 
 
+def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Suffixes that match the same document at the same distance, joined where their prefixes touch."""
+    for batch in batches:
+        owner, places = _flat(batch["places"])
+        if not len(places):
+            continue
+        new = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (places[1:] > places[:-1] + _PREFIX)])
+        own = batch.select(["doc_id", "kept_doc_id", "shift"]).take(pa.array(owner[new]))
+        yield pa.RecordBatch.from_arrays(
+            [*own.columns, pa.array(places[new]), pa.array(places[np.r_[new[1:], len(places)] - 1] + np.int32(_PREFIX))],
+            ["doc_id", "kept_doc_id", "shift", "first", "last"])
+
+
+def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The list that each value is in, and the values."""
+    return pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy(zero_copy_only=False)
+
+
 def _sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words before each place, nearest first, and those after its prefix; zero where there are none."""
+    """Hashes of the words before each stretch, nearest first, and of those after it; 0 where there are none."""
     steps = np.arange(_WINDOW)
     for batch in batches:
-        for row in range(0, batch.num_rows, 500):
-            part = batch.slice(row, 500)
-            owner = part["places"].value_parent_indices().to_numpy() if hasattr(part["places"], "value_parent_indices") else None
-            first = part["places"].flatten().to_numpy()
-            done = 0
-            for docs, _, hashes, _, _, cuts in text_groups(iter([part])):
-                own = (owner >= done) & (owner < done + len(docs))
-                doc = owner[own] - done
-                at = cuts[doc] + first[own]
-                padded = np.r_[hashes | np.uint64(1), np.uint64(0)]
-                take = lambda place, inside: padded[np.where(inside, place, len(hashes))]
-                before, after = at[:, None] - 1 - steps, at[:, None] + _PREFIX + steps
-                before, after = take(before, before >= cuts[doc][:, None]), take(after, after < cuts[doc + 1][:, None])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs[doc], pa.int64()), pa.array(first[own], pa.int32()), pa.array([r.tobytes() for r in before], pa.binary()), pa.array([r.tobytes() for r in after], pa.binary())],
-                    ["doc_id", "first", "before", "after"])
-                done += len(docs)
+        done = 0
+        owner, places = pc.list_parent_indices(batch["places"]).to_numpy(), pc.list_flatten(batch["places"])
+        first, last = (places.field(n).to_numpy() for n in ("first", "last"))
+        for docs, _, hashes, _, _, cuts in text_groups(iter([batch])):
+            own = slice(*np.searchsorted(owner, [done, done + len(docs)]))
+            doc = owner[own] - done
+            padded = np.r_[(hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.uint32(0)]
+            begin, end = cuts[doc][:, None], cuts[doc + 1][:, None]
+            before, after = begin + first[own][:, None] - 1 - steps, begin + last[own][:, None] + steps
+            words = (padded[np.where(inside, at, len(hashes))] for at, inside in ((before, before >= begin), (after, after < end)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs[doc], pa.int64()), pa.array(first[own]), pa.array(last[own]), *(pa.array([r.tobytes() for r in side], pa.binary()) for side in words)],
+                ["doc_id", "first", "last", "before", "after"])
+            done += len(docs)
 
 
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = lambda name: np.frombuffer(b"".join(batch[name].to_pylist()), np.uint64).reshape(-1, _WINDOW)
+        words = lambda name: np.frombuffer(b"".join(batch[name].to_pylist()), np.uint32).reshape(-1, _WINDOW)
         same = lambda a, b: np.logical_and.accumulate((a == b) & (a > 0), axis=1).sum(1).astype(np.int32)
-        first = batch["first"].to_numpy()
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(first - same(words("before"), words("kept_before"))),
-             pa.array(first + np.int32(_PREFIX) + same(words("after"), words("kept_after"))), batch["kept_doc_id"]],
+            [batch["doc_id"], pa.array(batch["first"].to_numpy() - same(words("before"), words("kept_before"))),
+             pa.array(batch["last"].to_numpy() + same(words("after"), words("kept_after"))), batch["kept_doc_id"]],
             ["doc_id", "first", "last", "kept_doc_id"])
