@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from eventmart.llm.tables import save
 from eventmart.llm.words import hash_words
+from eventmart.session import new_work_dir
 
 _TEXT_HELD = 2_000_000
 
@@ -40,12 +42,14 @@ def text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
 def later_copies(stretches: DataFrame) -> DataFrame:
     """Rows of ``stretches`` (key, doc_id, first, last) whose key an earlier row has, with that row's place.
 
-    The key's first row is found by an aggregate that each task begins on its own rows, and
-    joined back, so a passage that very many documents share burdens no single task.
+    The key's first row is found by an aggregate that each task begins on its own rows. It
+    is stored before it is joined back: the join then has its own shuffle, of which Spark
+    splits the part that holds a passage shared by very many documents.
     """
     place = F.struct("doc_id", "first")
     repeated = stretches.groupBy("key").agg(F.min(place).alias("kept"), F.count("*").alias("times")).where("times > 1")
-    return stretches.join(repeated.drop("times"), "key").where(place > F.col("kept"))
+    repeated = save(repeated.drop("times"), new_work_dir(stretches.sparkSession, "repeated"), "keys")
+    return stretches.join(repeated, "key").where(place > F.col("kept"))
 
 
 def cut_out(docs: DataFrame, spans: DataFrame) -> DataFrame:
