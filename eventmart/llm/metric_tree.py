@@ -29,7 +29,9 @@ from eventmart.session import new_work_dir
 
 _SHARD = 8_192
 _BLOCK = 2_000
-_PAGE = 64
+_PAGE = 512
+_BRANCHES = 24
+_EXACT = 2.0**52  # up to here, sums of whole numbers are exact as doubles
 _ERROR = 1e-9  # of a distance, from rounding
 
 
@@ -52,13 +54,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     kept = vectors.where("vector is not null").select("vec_id", "vector").withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
     kept = save(kept.drop("copy"), folder, "vectors")
     size = lambda v: F.aggregate(v, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    count, longest = kept.select(F.count("*"), F.max(size("vector"))).first()
     queries = queries.where("vector is not null").select("vec_id", "vector")
-    shards, blocks = math.ceil(count / _SHARD) or 1, math.ceil(queries.count() / _BLOCK) or 1
+    (count, longest), (asked, other) = (x.select(F.count("*"), F.coalesce(F.max(size("vector")), F.lit(0.0))).first() for x in (kept, queries))
+    longest, shards, blocks = max(longest, other), math.ceil(count / _SHARD) or 1, math.ceil(asked / _BLOCK) or 1
     pages = kept.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
     asked = (queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-    trees = save(pages.groupBy("shard").applyInPandas(functools.partial(_build, longest=longest or 0.0), "shard int, tree binary"), folder, "trees")
+    trees = save(pages.groupBy("shard").applyInPandas(functools.partial(_build, longest=longest), "shard int, tree binary"), folder, "trees")
     found = asked.groupBy("shard", "block").agg(F.collect_list(F.struct("vec_id", "vector")).alias("asked")).join(trees, "shard").select("asked", "tree")
     found = found.mapInPandas(functools.partial(_search, k=k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -84,7 +86,7 @@ def _tree(ids: np.ndarray, vectors: np.ndarray, heights: np.ndarray) -> _Page:
     """Pages over the given vectors, of which the first is the parent's routing vector."""
     if len(ids) <= _PAGE:
         return _Page(vectors, heights, ids=ids)
-    heads = np.r_[0, np.random.default_rng(len(ids)).choice(np.arange(1, len(ids)), _PAGE // 4 - 1, replace=False)]
+    heads = np.r_[0, np.random.default_rng(len(ids)).choice(np.arange(1, len(ids)), _BRANCHES - 1, replace=False)]
     distances = np.stack([_distances(vectors, heights, head) for head in heads])
     distances[np.arange(len(heads)), heads] = -1  # each head stays with itself, so every group is smaller than the whole
     nearest_to = distances.argmin(0)
@@ -96,12 +98,13 @@ def _tree(ids: np.ndarray, vectors: np.ndarray, heights: np.ndarray) -> _Page:
 def _build(rows: pd.DataFrame, longest: float) -> pd.DataFrame:
     vectors = np.array(rows.vector.tolist(), np.int64)
     heights = np.sqrt(np.maximum(longest - np.einsum("ij,ij->i", vectors, vectors).astype(np.float64), 0))
-    tree = _tree(rows.vec_id.to_numpy(), vectors, heights)
+    tree = _tree(rows.vec_id.to_numpy(), vectors.astype(np.float64) if longest < _EXACT else vectors, heights)
     return pd.DataFrame({"shard": rows["shard"].iloc[:1], "tree": [pickle.dumps((tree, longest))]})
 
 
 def search(tree: _Page, longest: float, own: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
     """The ``k`` best (score, negated id) of the tree, without the id ``own``."""
+    query = query.astype(tree.vectors.dtype)
     length = float(query @ query) + longest
     error = _ERROR * (1 + math.sqrt(length))
     best: dict[int, int] = {}
@@ -127,7 +130,7 @@ def search(tree: _Page, longest: float, own: int, query: np.ndarray, k: int) ->
         lower = np.maximum(distances - page.radii[use], bound)
         for i in np.flatnonzero(lower <= limit + error).tolist():
             heapq.heappush(open_pages, (float(lower[i]), id(page.children[use[i]]), page.children[use[i]], float(distances[i])))
-    return [(s, i) for i, s in best.items()]
+    return [(int(s), i) for i, s in best.items()]
 
 
 def _search(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
