@@ -21,7 +21,7 @@ SEQUENCES = "sequence_id long, ids binary, positions binary, cumulative_lengths
 _ROWS = 1024
 
 
-def pack(docs: DataFrame, ranks: str, window: int = 1024, end: int = 0, shard_tokens: int = 8_000_000) -> DataFrame:
+def pack(docs: DataFrame, ranks: str, window: int = 1024, end: int = 0, shard_tokens: int = 2_000_000) -> DataFrame:
     """One row per sequence: a row of the id matrix, and where its segments lie.
 
     ``ids`` and ``positions`` hold ``window`` little-endian unsigned 32-bit integers;

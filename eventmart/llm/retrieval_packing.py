@@ -22,10 +22,10 @@ from eventmart.llm.tokens import word_ids
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _K1, _B = 1.2, 0.75
 _COMMON = 32  # a token in more than one of so many parts says little about any of them
-_ROWS = 2048
+_ROWS = 512
 
 
-def pack(docs: DataFrame, ranks: str, window: int = 1024, end: int = 0, shard_tokens: int = 8_000_000) -> DataFrame:
+def pack(docs: DataFrame, ranks: str, window: int = 1024, end: int = 0, shard_tokens: int = 2_000_000) -> DataFrame:
     """Pieces of ``docs``, each with its place in a sequence of at most ``window`` tokens.
 
     ``ranks`` is the vocabulary's rank file. Every document is its ids and then ``end``; a
