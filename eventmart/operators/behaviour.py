@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.functions import http_outcome, utc_date
+from eventmart.functions import epoch_ms_to_timestamp, http_outcome, utc_date
 from eventmart.operators.events import SESSION
 from eventmart.operators.ordered import next_values, running_aggregate
 from eventmart.schemas import AUTH, LISTEN, PAGE_VIEW, STATUS_CHANGE
@@ -216,7 +216,7 @@ def upgrade_latency(events: DataFrame) -> DataFrame:
         F.min("t").alias("first_seen"),
         F.min("registration").alias("_reg"),
     ).where(F.col("first_upgrade").isNotNull())
-    reg = F.timestamp_seconds((F.col("_reg") / 1000).cast("long"))
+    reg = epoch_ms_to_timestamp("_reg")
     return per_user.select(
         "userId", "first_upgrade", "first_seen", reg.alias("registration_time"),
         F.datediff(utc_date("first_upgrade"), utc_date(reg)).alias("days_since_registration"),
@@ -301,8 +301,8 @@ def _classify_agent(df: DataFrame, agents: DataFrame, agent_col: str = "userAgen
 
 
 def browser_os_mix(events: DataFrame, agents: DataFrame) -> DataFrame:
-    """Sessions and users by browser and OS of each session's first event."""
-    first = events.groupBy(*SESSION).agg(
+    """Sessions and users by browser and OS of each session's first event that has a time."""
+    first = events.where("t is not null").groupBy(*SESSION).agg(
         F.min_by("userAgent", F.struct("itemInSession", "topic")).alias("userAgent")
     )
     tagged = _classify_agent(first, agents)
@@ -311,8 +311,8 @@ def browser_os_mix(events: DataFrame, agents: DataFrame) -> DataFrame:
 
 
 def error_rate_by_browser(events: DataFrame, agents: DataFrame) -> DataFrame:
-    """Share of page views that hit the error page, per browser."""
-    views = _topic(events, PAGE_VIEW).select("userAgent", "page")
+    """Share of page views that hit the error page, per browser; views without a time don't count."""
+    views = _topic(events, PAGE_VIEW).where("t is not null").select("userAgent", "page")
     tagged = _classify_agent(views, agents)
     return tagged.groupBy("Browser").agg(
         F.count(F.lit(1)).alias("views"), F.count_if(F.col("page") == "Error").alias("errors")

@@ -172,7 +172,7 @@ def malformed_quarantine(messages: DataFrame) -> DataFrame:
     bad = decided.where(F.col("reason").isNotNull()).unionByName(typed_bad)
     return bad.select(
         "topic", "partition", "offset", "timestamp",
-        F.decode(F.col("value"), "UTF-8").alias("payload"),
+        F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
         "reason",
     )
 

@@ -275,7 +275,7 @@ WHERE first_upgrade IS NOT NULL"""
 AGENTS_SQL = "(SELECT useragent, min(Browser) AS Browser, min(OS) AS OS FROM user_agents GROUP BY useragent)"
 
 BROWSER_OS_MIX_SQL = f"""
-WITH s AS (SELECT userId, sessionId, arg_min_null(userAgent, (itemInSession, topic)) AS ua FROM ({_EVENTS}) GROUP BY ALL),
+WITH s AS (SELECT userId, sessionId, arg_min_null(userAgent, (itemInSession, topic)) AS ua FROM ({_EVENTS}) WHERE t IS NOT NULL GROUP BY ALL),
 k AS (SELECT s.userId, CASE WHEN s.ua IS NULL THEN 'Unknown' ELSE coalesce(a.Browser, 'Other') END AS Browser,
              CASE WHEN s.ua IS NULL THEN 'Unknown' ELSE coalesce(a.OS, 'Other') END AS OS
       FROM s LEFT JOIN {AGENTS_SQL} a ON a.useragent = s.ua)
@@ -285,7 +285,7 @@ ERROR_RATE_BY_BROWSER_SQL = f"""
 SELECT CASE WHEN e.userAgent IS NULL THEN 'Unknown' ELSE coalesce(a.Browser, 'Other') END AS Browser,
   count(*) AS views, count(*) FILTER (WHERE page = 'Error') AS errors, count(*) FILTER (WHERE page = 'Error') / count(*) AS error_rate
 FROM ({_EVENTS}) e LEFT JOIN {AGENTS_SQL} a ON a.useragent = e.userAgent
-WHERE e.topic = 'page_view_events' GROUP BY 1"""
+WHERE e.topic = 'page_view_events' AND e.t IS NOT NULL GROUP BY 1"""
 
 USER_PROFILE_CHANGES_SQL = f"""
 SELECT * FROM (

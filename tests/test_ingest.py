@@ -36,3 +36,9 @@ def test_quarantine_reasons(spark):
     got = {r.offset: r.reason for r in malformed_quarantine(m).collect()}
     assert got == {1: "type_mismatch", 2: "type_mismatch", 3: "type_mismatch", 5: "not_json", 6: "not_json",
                    7: "empty", 8: "empty"}
+
+
+def test_quarantine_keeps_invalid_bytes_readable(spark):
+    cut = '{"city": "Köln"}'.encode()[:12]  # ends within a letter
+    rows = spark.createDataFrame([(None, cut, "auth_events", 0, 1, T0, 0)], MSG_DDL)
+    assert [(r.reason, r.payload) for r in malformed_quarantine(rows).collect()] == [("not_json", cut.decode(errors="replace"))]

@@ -143,3 +143,10 @@ def test_recommendations_are_unplayed_distinct_and_ranked(spark, data_root):
         assert (r.c if r else 0) == expect
         if r:
             assert r.u == r.c and r.lo == 1 and r.hi == r.c
+
+
+def test_a_chain_of_many_artists_is_one_component(spark):
+    rows = [("listen_events", "1", "1", i, f"song {i}", f"artist {i:03}") for i in range(250)]
+    events = spark.createDataFrame(rows, "topic string, userId string, sessionId string, itemInSession long, song string, artist string")
+    got = graph.artist_co_listen_components(events).collect()
+    assert len(got) == 250 and {r.component for r in got} == {"artist 000"}
