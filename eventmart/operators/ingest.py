@@ -37,8 +37,12 @@ def parsed_fields(json_text: Column, schema: T.StructType) -> Column:
     filters on parsed fields cannot be pushed below a generator, so the optimizer
     does not re-parse the payload once per filtered field.  A null struct still
     yields one row of nulls, so no message is lost.
+
+    The payload is read as the only element of an array: text after the object, or a
+    second object, makes it malformed, which a plain ``from_json`` would overlook.
     """
-    return F.inline(F.array(F.from_json(json_text, schema)))
+    whole = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), T.ArrayType(schema))
+    return F.inline(F.transform(F.array(whole), lambda found: F.when(F.size(found) == 1, found[0])))
 
 
 def raw_envelope(messages: DataFrame, topic: str, now: Column | None = None) -> DataFrame:
@@ -115,6 +119,12 @@ def _misfit(kind: Column, declared: Column) -> Column:
     return (kind != "NULL") & ~fits
 
 
+def _one_value(text: Column) -> Column:
+    """Whether a text is one JSON value with nothing after it."""
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<ts bigint>>")
+    return F.coalesce(F.size(found) == 1, F.lit(False))
+
+
 def suspect_payloads(messages: DataFrame) -> DataFrame:
     """Messages the typed parse cannot vouch for, with ``reason`` 'empty' or null (undecided).
 
@@ -133,7 +143,7 @@ def suspect_payloads(messages: DataFrame) -> DataFrame:
             if isinstance(t, T.StringType):
                 nested = nested | F.coalesce(F.substring(typed.getField(n), 1, 1).isin("{", "["), F.lit(False))
         empty = F.col("value").isNull() | (F.length(F.col("value")) == 0)
-        parts.append(one.where(empty | typed.getField("_corrupt").isNotNull() | nested)
+        parts.append(one.where(empty | typed.getField("_corrupt").isNotNull() | nested | ~_one_value(text))
                      .withColumn("reason", F.when(empty, F.lit("empty"))))
     out = parts[0]
     for p in parts[1:]:
@@ -158,7 +168,7 @@ def malformed_quarantine(messages: DataFrame) -> DataFrame:
         "_v": F.try_parse_json(text),
         "_keys": F.json_object_keys(text),
     })
-    not_json = F.col("reason").isNull() & (F.col("_keys").isNull() | F.col("_v").isNull())
+    not_json = F.col("reason").isNull() & (F.col("_keys").isNull() | F.col("_v").isNull() | ~_one_value(text))
     decided = parsed.withColumn("reason", F.when(not_json, F.lit("not_json")).otherwise(F.col("reason")))
     objects = decided.where(F.col("reason").isNull())
     as_map = F.try_variant_get("_v", "$", "map<string,variant>")

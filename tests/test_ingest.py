@@ -42,3 +42,11 @@ def test_quarantine_keeps_invalid_bytes_readable(spark):
     cut = '{"city": "Köln"}'.encode()[:12]  # ends within a letter
     rows = spark.createDataFrame([(None, cut, "auth_events", 0, 1, T0, 0)], MSG_DDL)
     assert [(r.reason, r.payload) for r in malformed_quarantine(rows).collect()] == [("not_json", cut.decode(errors="replace"))]
+
+
+def test_text_after_the_object_makes_a_payload_malformed(spark):
+    payloads = ['{"ts": 5, "userId": "1"} junk', '{"ts": 5}, {"ts": 6}', '{"ts": 5} {"ts": 6}', ' {"ts": 5, "duration": 1.5} \n', '{"ts": 5}']
+    raw = raw_table(_msgs(spark, payloads), "listen_events").orderBy("kafka_offset").collect()
+    assert [r.ts for r in raw] == [None, None, None, 5, 5]
+    got = {r.offset: r.reason for r in malformed_quarantine(_msgs(spark, payloads)).collect()}
+    assert got == {0: "not_json", 1: "not_json", 2: "not_json", 3: "type_mismatch"}
