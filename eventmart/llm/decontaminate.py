@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.words import characters, gram_hashes
+from eventmart.llm.words import characters, gram_hashes, small_batches
 
 _BLOCK_CHARS = 20_000_000
 _TEXT_CHARS = 200_000
@@ -85,7 +85,7 @@ def _index(held, edits: float, q: int) -> _Items:
 
 def _find(batches: Iterator[pa.RecordBatch], items, edits: float, q: int) -> Iterator[pa.RecordBatch]:
     index = _index(items, edits, q)
-    for batch in batches:
+    for batch in small_batches(batches):
         docs, texts = batch["doc_id"].to_pylist(), [normalised(t) for t in batch["text"].to_pylist()]
         group = np.cumsum([len(t) for t in texts]) // _TEXT_CHARS
         starts = np.flatnonzero(np.diff(group, prepend=-1))

@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.words import hash_texts
+from eventmart.llm.words import hash_texts, small_batches
 
 CUT = 0.3  # the score at the quantile that parts good from bad
 _PAIRS = 100_000
-_TEXT_HELD = 4_000_000
+_TEXT_HELD = 1_000_000
 _lower, _upper = bytes(range(97, 123)), bytes(range(65, 91))
 _usual, _pause = b".,", b";:'\"-()?"
 _other = bytes(set(range(33, 127)) - {*_lower, *_upper, *_usual, *_pause, *b"0123456789!|"})
@@ -85,7 +85,7 @@ def preference_weights(better: np.ndarray, decay: float = 1e-3) -> np.ndarray:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
         held = np.cumsum([len(t) for t in texts]) // _TEXT_HELD
         starts = np.flatnonzero(np.diff(held, prepend=-1))

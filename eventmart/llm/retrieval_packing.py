@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from eventmart.llm.tokens import word_ids
+from eventmart.llm.words import small_batches
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _K1, _B = 1.2, 0.75
@@ -40,16 +41,14 @@ def pack(docs: DataFrame, ranks: str, window: int = 1024, end: int = 0, shard_to
 def encoded(batches: Iterator[pa.RecordBatch], ranks: str, end: int, most: int) -> Iterator[tuple[list, list[np.ndarray]]]:
     """Ids of the documents, ``end`` included, in groups of about ``most`` ids."""
     docs, ids, held = [], [], 0
-    for batch in batches:
-        for at in range(0, batch.num_rows, _ROWS):
-            part = batch.slice(at, _ROWS)
-            found = [np.append(x, np.uint32(end)) for x in word_ids(ranks).encode(part["text"].to_pylist())]
-            docs += part["doc_id"].to_pylist()
-            ids += found
-            held += sum(map(len, found))
-            if held >= most:
-                yield docs, ids
-                docs, ids, held = [], [], 0
+    for batch in small_batches(batches):
+        found = [np.append(x, np.uint32(end)) for x in word_ids(ranks).encode(batch["text"].to_pylist())]
+        docs += batch["doc_id"].to_pylist()
+        ids += found
+        held += sum(map(len, found))
+        if held >= most:
+            yield docs, ids
+            docs, ids, held = [], [], 0
     if docs:
         yield docs, ids
 

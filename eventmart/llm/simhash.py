@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm.tables import connected_components, save
+from eventmart.llm.words import small_batches
 from eventmart.session import new_work_dir
 
 _VARIANTS = 1 << 22
@@ -61,7 +62,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         found = [fingerprint(t or b"", shingle) for t in batch["text"].cast(pa.binary()).to_pylist()]
         yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(np.array(found, np.uint64).view(np.int64))], ["doc_id", "fingerprint"])
 

@@ -17,7 +17,7 @@ from eventmart.llm.words import SPACE, hash_words
 
 # How the vocabulary's texts are cut before characters are joined.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_HELD = 2_000_000
+_HELD = 500_000
 # First bytes of white space: ASCII, and those that begin longer white-space characters.
 _maybe_space = np.isin(np.arange(256), [*SPACE, 0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3])
 

@@ -8,8 +8,10 @@ operations, however many words it has.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 SPACE = b" \t\n\v\f\r"
 _SLICE = 1 << 16
@@ -20,6 +22,13 @@ _folded = _values[np.frombuffer(bytes(range(256)).lower(), np.uint8)]
 _tables: list[np.ndarray] = []
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches: a worker keeps the memory that its largest batch took as Python objects."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def _powers(n: int) -> list[np.ndarray]:
     """Powers of the hash's factor and of its inverse, from 0 to at least ``n``."""
     if not _tables or len(_tables[0]) <= n:
