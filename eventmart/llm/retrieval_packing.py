@@ -22,7 +22,7 @@ from eventmart.llm.words import small_batches
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _K1, _B = 1.2, 0.75
-_COMMON = 32  # a token in more than one of so many parts says little about any of them
+_WIDE = 8  # a token in more than one of so many parts has a row of its own
 _ROWS = 512
 
 
@@ -88,22 +88,30 @@ class _Index:
         rarity = np.log1p((n - held + 0.5) / (held + 0.5))
         length = _K1 * (1 - _B + _B * sizes / sizes.mean())
         self.weights = np.repeat(rarity, held) * times * (_K1 + 1) / (times + length[self.parts])
-        telling = np.repeat((held > 1) & (held <= max(n // _COMMON, 8)), held)
-        own = np.flatnonzero(telling)
-        own = own[np.argsort(self.parts[own], kind="stable")]
-        token = np.repeat(np.arange(len(starts)), held)[own]
-        self.begins, self.ends = starts[token], (starts + held)[token]
+        # Tokens of many parts have a row of weights for all parts, which is faster to add than a list.
+        wide = np.flatnonzero(held * _WIDE > n)
+        self.rows = np.zeros((len(wide), n), np.float32)
+        row = np.full(len(starts), -1)
+        row[wide] = np.arange(len(wide))
+        token = np.repeat(np.arange(len(starts)), held)
+        inside = row[token] >= 0
+        self.rows[row[token[inside]], self.parts[inside]] = self.weights[inside]
+        own = np.argsort(self.parts, kind="stable")
+        token = token[own]
+        self.begins, self.ends, self.row = starts[token], (starts + held)[token], row[token]
         self.cuts = np.searchsorted(self.parts[own], np.arange(n + 1))
         self.size = n
 
     def scores(self, part: int) -> np.ndarray:
         """How well every part answers the tokens of ``part``."""
         own = slice(self.cuts[part], self.cuts[part + 1])
-        begins, sizes = self.begins[own], self.ends[own] - self.begins[own]
-        if not len(begins):
-            return np.zeros(self.size)
+        row = self.row[own]
+        begins, sizes = self.begins[own][row < 0], (self.ends[own] - self.begins[own])[row < 0]
         at = np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
-        return np.bincount(self.parts[at], self.weights[at], self.size)
+        found = np.bincount(self.parts[at], self.weights[at], self.size).astype(np.float64)  # without rows, counts are whole
+        for wide in row[row >= 0].tolist():
+            found += self.rows[wide]
+        return found
 
 
 def _places(sizes: list[int], ids: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -117,21 +125,27 @@ def _places(sizes: list[int], ids: list[np.ndarray], window: int) -> Iterator[tu
             parts.append((doc, size - size % window))
     if not parts:
         return
-    index = _Index([ids[doc][start:] for doc, start in parts])
-    starts, left = np.array([s for _, s in parts]), np.ones(len(parts), bool)
-    for seed in range(len(parts)):
-        if not left[seed]:
-            continue
-        scores, part, room = None, seed, window
-        while part is not None and room:
-            doc, start = parts[part][0], int(starts[part])
-            length = min(room, sizes[doc] - start)
-            yield doc, start, length, number, window - room
-            room -= length
-            starts[part] += length
-            left[part] = start + length < sizes[doc]
-            if room:
-                scores = index.scores(seed) if scores is None else scores
-                best = int(np.argmax(np.where(left, scores, -1)))
-                part = best if left[best] else None
-        number += 1
+    # Equal parts have equal scores, so the index holds one of them; the copies wait in its line.
+    lines: dict[bytes, list[list[int]]] = {}
+    for doc, start in parts:
+        lines.setdefault(ids[doc][start:].tobytes(), []).append([doc, start])
+    waiting = [line[::-1] for line in lines.values()]
+    index = _Index([ids[line[-1][0]][line[-1][1] :] for line in waiting])
+    left = np.ones(len(waiting), bool)
+    for seed in range(len(waiting)):
+        while left[seed]:
+            scores, part, room = None, seed, window
+            while part is not None and room:
+                doc, start = waiting[part][-1]
+                length = min(room, sizes[doc] - start)
+                yield doc, start, length, number, window - room
+                room -= length
+                waiting[part][-1][1] += length
+                if start + length == sizes[doc]:
+                    waiting[part].pop()
+                    left[part] = bool(waiting[part])
+                if room:
+                    scores = index.scores(seed) if scores is None else scores
+                    best = int(np.argmax(np.where(left, scores, -1)))
+                    part = best if left[best] else None
+            number += 1

@@ -54,6 +54,24 @@ def test_neighbours_share_words():
     assert np.mean([len(g) for g in groups.values()]) < 1.3
 
 
+def test_neighbours_share_words_that_many_parts_hold():
+    rng = np.random.default_rng(2)
+    kinds = rng.permutation(np.repeat(np.arange(4), 50))
+    ids = [np.r_[rng.permutation(20) + 20 * kind, 1000 + i].astype(np.uint32) for i, kind in enumerate(kinds)]
+    groups = {}
+    for doc, _, _, number, _ in retrieval_packing._places([21] * 200, ids, 84):
+        groups.setdefault(number, set()).add(kinds[doc])
+    assert np.mean([len(g) for g in groups.values()]) < 1.2
+
+
+def test_copies_fill_sequences_together():
+    ids = [np.arange(10, dtype=np.uint32) + (0 if i % 2 else 100 * i + 100) for i in range(40)]
+    places = list(retrieval_packing._places([10] * 40, ids, 50))
+    assert sorted(doc for doc, *_ in places) == list(range(40))
+    copies = {number for doc, _, _, number, _ in places if doc % 2}
+    assert len(copies) <= 5
+
+
 def test_bin_packing_is_lossless(docs, expected):
     rows = bin_packing.pack(docs, RANKS, window=64).collect()
     found = {}
