@@ -64,6 +64,17 @@ def test_neighbours_share_words_that_many_parts_hold():
     assert np.mean([len(g) for g in groups.values()]) < 1.2
 
 
+def test_neighbours_come_from_the_whole_table(spark):
+    rng = random.Random(5)
+    topics = ["zebra", "violin", "harbour", "pepper"]
+    text = lambda i: " ".join([topics[i % 4]] * 5 + rng.choices(["the", "sea", "is", "near", "old", "and", "of"], k=10))
+    docs = spark.createDataFrame([(i, text(i)) for i in range(64)], "doc_id long, text string").repartitionByRange(16, "doc_id")
+    groups = {}
+    for r in retrieval_packing.pack(docs, RANKS, window=64, shard_tokens=300).collect():
+        groups.setdefault(r.sequence_id, set()).add(r.doc_id % 4)
+    assert np.mean([len(g) for g in groups.values()]) < 1.8
+
+
 def test_copies_fill_sequences_together():
     ids = [np.arange(10, dtype=np.uint32) + (0 if i % 2 else 100 * i + 100) for i in range(40)]
     places = list(retrieval_packing._places([10] * 40, ids, 50))
