@@ -5,14 +5,17 @@ q-grams, all within k diagonals of each other. So shared q-grams are counted in
 diagonals that overlap by k, and only regions that reach this bound are aligned, within the
 same band. Nothing within the edit budget is missed.
 
-Case and the kind and amount of white space do not count. Null and empty texts match
-nothing; items too short for the bound are found if the document holds them as they are.
+Case and the kind and amount of white space do not count. Null and empty texts, and those
+of white space alone, match nothing. Items too short for the bound are found if the document
+holds them as they are, as whole words. They are often everyday words, so they are reported,
+but make a document contaminated only if it holds nothing else.
 """
 
 from __future__ import annotations
 
 import functools
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,22 +36,27 @@ def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, edits: float = 0
     ``edits`` is the budget as a share of the item's characters. ``start`` and ``end``
     bound the region in the document, in characters of its normalised text.
     """
-    items = benchmark.select("item_id", "text").where(F.trim("text") != "").distinct()
+    return _matches(docs, benchmark, edits, q).drop("telling")
+
+
+def _matches(docs: DataFrame, benchmark: DataFrame, edits: float, q: int) -> DataFrame:
+    """The found items, and whether each tells that its document is contaminated."""
+    items = benchmark.select("item_id", "text").where("text <> ''").distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = math.ceil(chars / _BLOCK_CHARS) or 1  # the benchmark goes to the tasks in blocks of bounded size
     out = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        held = docs.sparkSession.sparkContext.broadcast([(r.item_id, normalised(r.text)) for r in part])
+        held = docs.sparkSession.sparkContext.broadcast([(r.item_id, text) for r in part if (text := normalised(r.text))])
         found = docs.select("doc_id", "text").mapInArrow(
-            functools.partial(_find, items=held, edits=edits, q=q), "doc_id long, item_id long, start long, end long, edits int")
+            functools.partial(_find, items=held, edits=edits, q=q), "doc_id long, item_id long, start long, end long, edits int, telling boolean")
         out = found if out is None else out.unionByName(found)
     return out
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.05) -> DataFrame:
-    """``docs`` without those that hold a benchmark text."""
-    found = find_benchmark_texts(docs, benchmark, edits).select("doc_id").distinct()
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.05, q: int = 12) -> DataFrame:
+    """``docs`` without those that hold a benchmark text of at least ``q`` characters, or are a shorter one."""
+    found = _matches(docs, benchmark, edits, q).where("telling").select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
@@ -75,7 +83,7 @@ class _Items:
         self.grams, self.owner, self.place = every[order], owner[order], place[order]
         self.some = np.zeros(1 << _BITS, bool)
         self.some[every >> np.uint64(64 - _BITS)] = True
-        self.short = [i for i, s in enumerate(self.sizes) if s < q]
+        self.short = {i: re.compile(rf"(?<!\w){re.escape(t)}(?!\w)") for i, t in enumerate(self.texts) if len(t) < q}
 
 
 @functools.lru_cache(maxsize=2)
@@ -91,19 +99,19 @@ def _find(batches: Iterator[pa.RecordBatch], items, edits: float, q: int) -> Ite
         starts = np.flatnonzero(np.diff(group, prepend=-1))
         rows = []
         for at, stop in zip(starts, [*starts[1:], len(texts)], strict=True):
-            rows += [(docs[at + d], index.ids[i], a, b, n) for d, i, a, b, n in _regions(texts[at:stop], index)]
+            rows += [(docs[at + d], index.ids[i], a, b, n, bool(index.sizes[i] >= q or b - a == len(texts[at + d]))) for d, i, a, b, n in _regions(texts[at:stop], index)]
         if rows:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), [pa.int64()] * 4 + [pa.int32()], strict=True)],
-                ["doc_id", "item_id", "start", "end", "edits"])
+                [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), [pa.int64()] * 4 + [pa.int32(), pa.bool_()], strict=True)],
+                ["doc_id", "item_id", "start", "end", "edits", "telling"])
 
 
 def _regions(texts: list[str], index: _Items) -> Iterator[tuple[int, int, int, int, int]]:
     """Text, item, start, end and edits of the best region of each item that a text holds."""
-    for i in index.short:
+    for i, words in index.short.items():
         for d, text in enumerate(texts):
-            if (at := text.find(index.texts[i])) >= 0:
-                yield d, i, at, at + len(index.texts[i]), 0
+            if index.texts[i] in text and (at := words.search(text)):
+                yield d, i, *at.span(), 0
     joined = characters("\n".join(texts))  # normalised texts have no line ends of their own
     if len(joined) < index.q or not len(index.grams):
         return

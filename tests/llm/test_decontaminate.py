@@ -64,6 +64,15 @@ def test_finds_what_a_plain_search_finds(tables):
     assert decontaminate.find_benchmark_texts(docs, benchmark.where("false")).count() == 0
 
 
+def test_blank_and_short_items_do_not_empty_the_corpus(spark):
+    texts = ["I know nothing of it", "The answer is NO.", "He asked: where does the old river meet the sea?", "c++ and c"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = ["\n\t\n", "\u00a0", "no", "where does the old river meet", "c++"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_texts(docs, benchmark).collect()} == {(1, 2), (2, 3), (3, 4)}
+    assert {r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == {0, 1, 3}
+
+
 def test_grams_are_equal_where_characters_are():
     codes = np.array([1, 2, 3, 4, 5, 6, 7, 1, 2, 3, 4, 5, 6], np.uint32)
     for q in (1, 3, 5, 6):
