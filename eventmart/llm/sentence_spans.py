@@ -1,8 +1,9 @@
 """Remove passages that several documents share, by hashes of runs of sentences.
 
-From every sentence on, the run of at least three sentences and 15 words is hashed; long
-sentences make a run as soon as it has 30 words. Where a run occurs again, in another document or
-further on, all its sentences go there. A sentence ends with ``.``, ``!`` or ``?``, or with its line.
+From every sentence on, the shortest run of at least three sentences and 15 words is hashed; long
+sentences make a run as soon as it has 30 words. So is the shortest such run that ends with each
+sentence, so that a repeated passage is covered up to its last sentence. Where a run occurs again,
+in another document or further on, all its sentences go there. A sentence ends with ``.``, ``!`` or ``?``, or with its line.
 White space and case do not count. Null and empty texts have no runs and stay as they are.
 """
 
@@ -40,13 +41,17 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         closing = np.isin(text[ends - 1], list(b".!?")) | (text[ends] == 10) | (text[np.r_[starts[1:], len(text)] - 1] == 10)
         # The first word of each sentence, and the end of the last.
         first = np.r_[0, np.flatnonzero(closing) + 1]
-        doc = np.searchsorted(cuts, first[:-1], "right") - 1
         number = np.arange(len(first) - 1)
-        enough = np.maximum(number + _SENTENCES, np.searchsorted(first, first[:-1] + _WORDS))
-        enough = np.minimum(enough, np.searchsorted(first, first[:-1] + _LONG))
-        whole = enough < len(first)
-        whole[whole] = first[enough[whole]] <= cuts[doc[whole] + 1]
-        begin, end, doc = first[:-1][whole], first[enough[whole]], doc[whole]
+        after = np.minimum(np.maximum(number + _SENTENCES, np.searchsorted(first, first[:-1] + _WORDS)), np.searchsorted(first, first[:-1] + _LONG))
+        # The same backwards: the last sentence from which on there are enough words up to each end.
+        back = lambda words: np.searchsorted(first, first[1:] - words, "right") - 1
+        before = np.maximum(np.minimum(number + 1 - _SENTENCES, back(_WORDS)), back(_LONG))
+        runs = np.r_[np.stack([number, after], 1), np.stack([before, number + 1], 1)]
+        runs = np.unique(runs[(runs[:, 0] >= 0) & (runs[:, 1] < len(first))], axis=0)
+        begin, end = first[runs[:, 0]], first[runs[:, 1]]
+        doc = np.searchsorted(cuts, begin, "right") - 1
+        whole = end <= cuts[doc + 1]
+        begin, end, doc = begin[whole], end[whole], doc[whole]
         yield pa.RecordBatch.from_arrays(
             [pa.array(span_hashes(hashes, begin, end).view(np.int64)), pa.array(docs[doc], pa.int64()),
              pa.array((begin - cuts[doc]).astype(np.int32)), pa.array((end - cuts[doc]).astype(np.int32))], ["key", "doc_id", "first", "last"])

@@ -53,6 +53,16 @@ def test_one_copy_of_each_passage_stays(docs, shared, spans, drop):
     assert drop(docs.where("false")).count() == 0 and spans(docs.where("doc_id > 102")).count() == 0
 
 
+def test_whole_sentences_of_a_repeated_passage_go(spark):
+    sentence = lambda n: " ".join("".join(rng.choice("aeioulmnrst") for _ in range(6)) for _ in range(n)) + "."
+    passages = [[31, 29], [31, 4], [40, 3, 3], [5, 5, 5, 2], [8, 9, 31, 1], [2, 2, 2, 12, 2]]
+    texts = [" ".join(map(sentence, sizes)) for sizes in passages]
+    own = [(sentence(9), sentence(7)) for _ in range(2 * len(texts))]
+    rows = [(i, f"{a} {texts[i % len(texts)]} {b}") for i, (a, b) in enumerate(own)]
+    kept = sentence_spans.drop_repeated_sentences(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in kept.collect()} == {i: t if i < len(texts) else " ".join(own[i]) for i, t in rows}
+
+
 def test_minimisers_are_the_least_of_their_windows():
     hashes = np.random.default_rng(3).integers(1, 50, 300).astype(np.uint64)
     n = suffix_matches._WINDOW
