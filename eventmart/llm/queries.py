@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import bin_packing, decontaminate, language, metric_tree, ngram_model, quality, retrieval_packing, sentence_spans, simhash, suffix_matches
+from eventmart.llm import bin_packing, decontaminate, fill_middle, language, metric_tree, ngram_model, quality, retrieval_packing, sentence_spans, simhash, suffix_matches, whitening, word_table
 from eventmart.llm.tables import save
 from eventmart.session import new_work_dir
 from eventmart.sources.tables import read_table
@@ -86,3 +86,24 @@ def repeated_sentence_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that repeat those of an earlier document, whatever sentences they cut through."""
     return suffix_matches.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four main components of all embeddings."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", metric_tree.whole_numbers(F.col("embedding")).alias("vector"))
+    return whitening.whiten(vectors, k=4)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of every document's token ids, and of the text that they decode to."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = word_table.decode(word_table.encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def fill_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form and cuts of every document with its middle moved to the end, with checksums of it and of the text restored from it."""
+    texts = fill_middle.reorder(read_table(spark, data_dir, "documents"), plain=10, suffix_first=20)
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
