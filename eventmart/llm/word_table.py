@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 import itertools
 import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,12 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventmart.llm.tables import save
 from eventmart.llm.words import small_batches
 from eventmart.session import new_work_dir
 
-_BLOCK = 2_000_000  # characters; one longer text makes a block of its own
-_WORD = re.compile(r"(?<=[^\s\u180e])(?= [^\s\u180e])")
+_BLOCK = 32_000_000  # characters; one longer text makes a block of its own
+# A word may end where every byte-level pattern ends one: before the space of the next word,
+# and between a letter of the Latin blocks and an ASCII sign other than the apostrophe.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+_WORD = re.compile(rf" ?[{_LETTERS}]++(?=[!-&(-/:-@\[-`{{-~]| [^\s\u180e]|\Z)|.+?(?:(?<=[^\s\u180e])(?= [^\s\u180e])|\Z)", re.DOTALL)
 
 
 @functools.lru_cache(maxsize=1)
@@ -47,32 +50,41 @@ def _tokenizer(path: str) -> Tokenizer:
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts in blocks: the distinct words, and for each document the numbers of its words."""
-    numbers, ids, texts, held = itertools.count(TaskContext.get().partitionId() << 32), [], [], 0
+    numbers, held = itertools.count(TaskContext.get().partitionId() << 32), 0
+    ids, sizes, places, words = [], [], [], {}
 
     def block() -> pa.RecordBatch:
-        words = [_WORD.split(text) for text in texts]
-        coded = pa.array(itertools.chain.from_iterable(words), pa.string()).dictionary_encode()
-        places = zstandard.compress(coded.indices.to_numpy().astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
-        sizes, number = [len(w) for w in words], next(numbers)
-        return pa.record_batch([pa.array([number]), pa.array([ids], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int32())), pa.array([places], pa.binary()),
-                                pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary)], names=["block", "docs", "sizes", "places", "words"])
+        # The numbers' first bytes, then their second ones and so on: the last ones are mostly zero.
+        packed = zstandard.compress(np.concatenate(places).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+        return pa.record_batch([pa.array([next(numbers)]), pa.array([ids], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int32())), pa.array([packed], pa.binary()),
+                                pa.array([list(words)], pa.list_(pa.string()))], names=["block", "docs", "sizes", "places", "words"])
 
     for batch in small_batches(batches):
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            ids.append(doc_id)
-            texts.append(text or "")
-            held += len(texts[-1])
-            if held >= _BLOCK:
-                yield block()
-                ids, texts, held = [], [], 0
+        texts = [_WORD.findall(text or "") for text in batch["text"].to_pylist()]
+        coded = pa.array(itertools.chain.from_iterable(texts), pa.string()).dictionary_encode()
+        known = np.array([words.setdefault(word, len(words)) for word in coded.dictionary.to_pylist()], np.int64)
+        places.append(known[coded.indices.to_numpy()])
+        ids += batch["doc_id"].to_pylist()
+        sizes += map(len, texts)
+        held += batch["text"].nbytes
+        if held >= _BLOCK:
+            yield block()
+            ids, sizes, places, words, held = [], [], [], {}, 0
     if ids:
         yield block()
 
 
 def _encode_words(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, 4096):
-        ids = [found.ids for found in _tokenizer(path).encode_batch(batch["word"].to_pylist(), add_special_tokens=False)]
-        yield pa.record_batch([batch["word"], pa.array(ids, pa.list_(pa.int32()))], names=["word", "ids"])
+    """The ids of sorted words; equal ones follow each other and are encoded once."""
+    last = {}
+    for batch in batches:
+        if batch.num_rows:
+            coded = batch["word"].dictionary_encode()
+            words = coded.dictionary.to_pylist()
+            new = [word for word in words if word not in last]
+            known = last | {word: found.ids for word, found in zip(new, _tokenizer(path).encode_batch(new, add_special_tokens=False), strict=True)}
+            last = {word: known[word] for word in (batch["word"][-1].as_py(),)}
+            yield pa.record_batch([batch["block"], batch["place"], pa.array([known[word] for word in words], pa.list_(pa.int32())).take(coded.indices)], names=["block", "place", "ids"])
 
 
 def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,13 +113,20 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     ``tokenizer`` without added special tokens; where a special token's name is in the text,
     it gets that token's id. Null and empty texts have no ids. Rows with the same doc_id stay apart.
     """
-    folder = new_work_dir(docs.sparkSession, "word-table")
+    spark, name = docs.sparkSession, f"word_blocks_{uuid.uuid4().hex}"
     blocks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_blocks, "block long, docs array<long>, sizes array<int>, places binary, words array<string>")
-    blocks = save(blocks, folder, "blocks")
-    used = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    table = used.select("word").distinct().mapInArrow(lambda rows: _encode_words(rows, tokenizer), "word string, ids array<int>")
-    found = used.join(table, "word").groupBy("block").agg(F.collect_list(F.struct("place", "ids")).alias("found"))
-    return blocks.drop("words").join(found, "block").mapInArrow(_put_together, "doc_id long, ids array<int>")
+    # In buckets, the blocks stay where they are when their words' ids come back.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks.write.bucketBy(buckets, "block").option("compression", "zstd").option("path", new_work_dir(spark, "word-table")).saveAsTable(name)
+    blocks = spark.table(name)
+    used = blocks.select("block", F.posexplode("words").alias("place", "word")).repartition("word").sortWithinPartitions("word")
+    coded = used.mapInArrow(lambda rows: _encode_words(rows, tokenizer), "block long, place int, ids array<int>")
+    found = coded.groupBy("block").agg(F.collect_list(F.struct("place", "ids")).alias("found"))
+    none = F.array().cast(found.schema["found"].dataType)
+    joined = blocks.drop("words").join(found, "block", "left").withColumn("found", F.coalesce("found", none))
+    texts = joined.mapInArrow(_put_together, "doc_id long, ids array<int>")
+    spark.sql(f"DROP TABLE {name}")  # only its name; the files stay for the result
+    return texts
 
 
 def _byte_values() -> dict[str, int]:

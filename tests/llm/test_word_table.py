@@ -40,6 +40,14 @@ def test_decodes_ids_from_elsewhere(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert word_table.decode(word_table.encode(docs, PATH), PATH).collect() == []
+    docs = spark.createDataFrame([(1, ""), (2, None)], docs.schema)
+    assert sorted(map(tuple, word_table.encode(docs, PATH).collect())) == [(1, []), (2, [])]
+
+
+def test_blocks_are_not_shuffled(spark):
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(TEXTS)], "doc_id long, text string")
+    plan = word_table.encode(docs, PATH)._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning(block") == 1
 
 
 def test_refuses_tokenizers_that_join_words():
