@@ -50,19 +50,20 @@ def _tokenizer(path: str) -> Tokenizer:
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts in blocks: the distinct words, and for each document the numbers of its words."""
-    numbers, held = itertools.count(TaskContext.get().partitionId() << 32), 0
+    # Up to 1,024 blocks, or 32 GB of text, in one partition.
+    numbers, held = itertools.count(TaskContext.get().partitionId() << 10), 0
     ids, sizes, places, words = [], [], [], {}
 
     def block() -> pa.RecordBatch:
         # The numbers' first bytes, then their second ones and so on: the last ones are mostly zero.
-        packed = zstandard.compress(np.concatenate(places).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+        packed = zstandard.compress(np.concatenate(places).view(np.uint8).reshape(-1, 4).T.tobytes())
         return pa.record_batch([pa.array([next(numbers)]), pa.array([ids], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int32())), pa.array([packed], pa.binary()),
                                 pa.array([list(words)], pa.list_(pa.string()))], names=["block", "docs", "sizes", "places", "words"])
 
     for batch in small_batches(batches):
         texts = [_WORD.findall(text or "") for text in batch["text"].to_pylist()]
         coded = pa.array(itertools.chain.from_iterable(texts), pa.string()).dictionary_encode()
-        known = np.array([words.setdefault(word, len(words)) for word in coded.dictionary.to_pylist()], np.int64)
+        known = np.array([words.setdefault(word, len(words)) for word in coded.dictionary.to_pylist()], "<u4")
         places.append(known[coded.indices.to_numpy()])
         ids += batch["doc_id"].to_pylist()
         sizes += map(len, texts)
@@ -75,26 +76,48 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _encode_words(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    """The ids of sorted words; equal ones follow each other and are encoded once."""
+    """The ids of sorted words; equal ones follow each other and are encoded once.
+
+    What goes to one block is a single row: the words' numbers there, how many ids each
+    has, and these in a row, as numbers of two bytes if the vocabulary allows it.
+    """
     last = {}
     for batch in batches:
-        if batch.num_rows:
-            coded = batch["word"].dictionary_encode()
-            words = coded.dictionary.to_pylist()
-            new = [word for word in words if word not in last]
-            known = last | {word: found.ids for word, found in zip(new, _tokenizer(path).encode_batch(new, add_special_tokens=False), strict=True)}
-            last = {word: known[word] for word in (batch["word"][-1].as_py(),)}
-            yield pa.record_batch([batch["block"], batch["place"], pa.array([known[word] for word in words], pa.list_(pa.int32())).take(coded.indices)], names=["block", "place", "ids"])
+        if not batch.num_rows:
+            continue
+        coded = batch["word"].dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        new = [word for word in words if word not in last]
+        known = last | {word: found.ids for word, found in zip(new, _tokenizer(path).encode_batch(new, add_special_tokens=False), strict=True)}
+        last = {word: known[word] for word in (batch["word"][-1].as_py(),)}
+        at = batch["at"].to_numpy()
+        order = np.argsort(at)
+        at, ids = at[order], pa.array([known[word] for word in words], pa.list_(pa.int32())).take(coded.indices.take(pa.array(order)))
+        sizes = ids.value_lengths().to_numpy()
+        first = np.flatnonzero(np.diff(at >> 32, prepend=-1))
+        words_at, ids_at = np.r_[first, len(at)], np.r_[0, np.cumsum(sizes)][np.r_[first, len(at)]]
+        yield pa.record_batch([pa.array(at[first] >> 32), _cut(at.astype("<u4"), words_at), _cut(sizes.astype("<u4"), words_at), _cut(ids.flatten().to_numpy().astype(_unit(path)), ids_at)],
+                              names=["block", "places", "sizes", "ids"])
+
+
+def _cut(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` between each two of ``ends``."""
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int64) * values.itemsize), pa.py_buffer(values)]).cast(pa.binary())
+
+
+def _unit(path: str) -> np.dtype:
+    return np.dtype("<u2" if _tokenizer(path).get_vocab_size() <= 1 << 16 else "<u4")
 
 
-def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _put_together(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     """Documents' ids from their blocks' words: each word's ids go to all its places."""
     for batch in small_batches(batches, 1):
-        docs, words = batch["docs"][0].values, batch["found"][0].values
-        order = np.argsort(words.field("place").to_numpy())
-        ids, lengths = words.field("ids").flatten().to_numpy(), words.field("ids").value_lengths().to_numpy()
-        starts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
+        docs = batch["docs"][0].values
         places = np.frombuffer(zstandard.decompress(batch["places"][0].as_py()), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+        found = batch["found"][0].values
+        numbers, sizes, ids = (np.frombuffer(b"".join(found.field(name).to_pylist()), unit) for name, unit in (("places", "<u4"), ("sizes", "<u4"), ("ids", _unit(path))))
+        starts, lengths = np.empty((2, len(numbers)), np.int64)
+        starts[numbers], lengths[numbers] = np.cumsum(sizes, dtype=np.int64) - sizes, sizes
         texts = np.r_[0, np.cumsum(batch["sizes"][0].values.to_numpy())]
         for a in range(0, len(docs), 512):  # a few texts at a time bound the memory
             b = min(a + 512, len(docs))
@@ -103,7 +126,7 @@ def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ends = np.r_[0, np.cumsum(size)]
             taken = ids[np.repeat(starts[at] - ends[:-1], size) + np.arange(ends[-1])]
             offsets = pa.array(ends[texts[a : b + 1] - texts[a]], pa.int32())
-            yield pa.record_batch([docs[a:b], pa.ListArray.from_arrays(offsets, pa.array(taken, pa.int32()))], names=["doc_id", "ids"])
+            yield pa.record_batch([docs[a:b], pa.ListArray.from_arrays(offsets, pa.array(taken.astype(np.int32)))], names=["doc_id", "ids"])
 
 
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -119,12 +142,12 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks.write.bucketBy(buckets, "block").option("compression", "zstd").option("path", new_work_dir(spark, "word-table")).saveAsTable(name)
     blocks = spark.table(name)
-    used = blocks.select("block", F.posexplode("words").alias("place", "word")).repartition("word").sortWithinPartitions("word")
-    coded = used.mapInArrow(lambda rows: _encode_words(rows, tokenizer), "block long, place int, ids array<int>")
-    found = coded.groupBy("block").agg(F.collect_list(F.struct("place", "ids")).alias("found"))
+    word = blocks.select("block", F.posexplode("words").alias("place", "word")).select((F.shiftleft("block", 32) + F.col("place")).alias("at"), "word")
+    coded = word.repartition("word").sortWithinPartitions("word").mapInArrow(lambda rows: _encode_words(rows, tokenizer), "block long, places binary, sizes binary, ids binary")
+    found = coded.groupBy("block").agg(F.collect_list(F.struct("places", "sizes", "ids")).alias("found"))
     none = F.array().cast(found.schema["found"].dataType)
     joined = blocks.drop("words").join(found, "block", "left").withColumn("found", F.coalesce("found", none))
-    texts = joined.mapInArrow(_put_together, "doc_id long, ids array<int>")
+    texts = joined.mapInArrow(lambda rows: _put_together(rows, tokenizer), "doc_id long, ids array<int>")
     spark.sql(f"DROP TABLE {name}")  # only its name; the files stay for the result
     return texts
 
