@@ -106,6 +106,13 @@ def dim_users(listens: DataFrame) -> DataFrame:
     return build_history(user_observations(listens))
 
 
+def in_order(history: DataFrame) -> DataFrame:
+    """The history sorted by user and start, over all partitions: written as a table, each file
+    holds a range of users, and readers who look for some of them skip the others."""
+    order = ["userId", "row_activation_date", "row_expiration_date"]
+    return history.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def current_versions(history: DataFrame) -> DataFrame:
     """Each user's open version."""
     return history.where(F.col("current_row") == 1)

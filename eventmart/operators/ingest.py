@@ -38,11 +38,15 @@ def parsed_fields(json_text: Column, schema: T.StructType) -> Column:
     does not re-parse the payload once per filtered field.  A null struct still
     yields one row of nulls, so no message is lost.
 
-    The payload is read as the only element of an array: text after the object, or a
-    second object, makes it malformed, which a plain ``from_json`` would overlook.
+    The payload is read as the first of two elements of an array: text after the object, a
+    closing bracket or a second object makes it malformed, which a plain ``from_json`` would
+    overlook.
     """
-    whole = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), T.ArrayType(schema))
-    return F.inline(F.transform(F.array(whole), lambda found: F.when(F.size(found) == 1, found[0])))
+    return F.inline(F.transform(F.array(_with_another(json_text, schema)), lambda found: F.when(F.size(found) == 2, found[0])))
+
+
+def _with_another(json_text: Column, schema: T.StructType) -> Column:
+    return F.from_json(F.concat(F.lit("["), json_text, F.lit(",{}]")), T.ArrayType(schema))
 
 
 def raw_envelope(messages: DataFrame, topic: str, now: Column | None = None) -> DataFrame:
@@ -121,8 +125,7 @@ def _misfit(kind: Column, declared: Column) -> Column:
 
 def _one_value(text: Column) -> Column:
     """Whether a text is one JSON value with nothing after it."""
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<ts bigint>>")
-    return F.coalesce(F.size(found) == 1, F.lit(False))
+    return F.coalesce(F.size(_with_another(text, T.StructType().add("ts", "long"))) == 2, F.lit(False))
 
 
 def suspect_payloads(messages: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from eventmart.functions import clean_name, utc_date, utc_hour
 from eventmart.operators.history import with_versions
 
 FACT_COLUMNS = ["userKey", "artistKey", "songKey", "dateKey", "locationKey", "timestamp", "date_part"]
+FACT_TYPES = ["string", "string", "string", "bigint", "string", "timestamp", "date"]
 
 
 def plays(listens: DataFrame) -> DataFrame:
@@ -134,6 +135,21 @@ def wide_fact(fact: DataFrame, users: DataFrame, artists: DataFrame, songs: Data
     return w.select(*WIDE_COLUMNS)
 
 
+def wide_view_sql(fact: str, folder: str) -> str:
+    """Spark SQL for ``wide_fact`` over a query of facts and the dimension tables of a folder."""
+    return f"""
+WITH u AS (SELECT userKey, min(struct(userId, row_activation_date, firstName, lastName, gender, level)) AS r
+           FROM parquet.`{folder}/dim_users` GROUP BY userKey),
+s AS (SELECT songKey, min(struct(title, duration)) AS r FROM parquet.`{folder}/dim_songs` GROUP BY songKey),
+l AS (SELECT locationKey, min(struct(latitude, longitude, city, stateCode)) AS r FROM parquet.`{folder}/dim_location` GROUP BY locationKey),
+a AS (SELECT artistKey, min(name) AS artistName FROM parquet.`{folder}/dim_artists` GROUP BY artistKey)
+SELECT userKey, artistKey, songKey, dateKey, locationKey, f.timestamp,
+  u.r.firstName, u.r.lastName, u.r.gender, u.r.level, u.r.userId, s.r.duration AS songDuration, s.r.title AS songName,
+  l.r.city, l.r.stateCode AS state, l.r.latitude, l.r.longitude, h.datetime AS dateHour, h.dayOfMonth, h.dayOfWeek, a.artistName
+FROM ({fact}) f JOIN u USING (userKey) JOIN s USING (songKey) JOIN l USING (locationKey)
+JOIN parquet.`{folder}/dim_datetime` h USING (dateKey) JOIN a USING (artistKey)"""
+
+
 def star_integrity(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Per dimension: fact rows with a null key, fact rows whose key is missing from the
     dimension, and key values that occur in more than one dimension row.

@@ -3,11 +3,9 @@
 Each property is a DataFrame plan built on first use, so a job builds only
 the parts it reads and Catalyst prunes columns and pushes the topic filter
 into the Parquet scan.  The exceptions are the tables that gold jobs read from
-several branches: the bronze listen table (history, places and facts all
-read it), the user history and the place dimension.  Each is built once and
-materialized with ``checkpoint()`` into the session's checkpoint folder, as
-a pipeline would write its silver tables.  That also fixes the random
-``bronze_id`` and ingestion time for every branch.
+several branches: the plays (history, places and facts all read them) and the silver
+dimensions.  Each is built once, written as a Parquet table in the session's shared folder
+and read back, so every branch reads only the columns it uses.
 """
 
 from __future__ import annotations
@@ -18,8 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.operators import dimensions, history, ingest, star
 from eventmart.schemas import LISTEN
-from eventmart.session import checkpoint_root
+from eventmart.session import new_work_dir
 from eventmart.sources import tables
+from eventmart.sources.sinks import overwrite_table
+
+# What the jobs over plays read of the bronze listen table.
+PLAY_COLUMNS = ["kafka_timestamp", "kafka_partition", "kafka_offset", "ts", "userId", "timestamp", "level", "firstName", "lastName", "gender",
+                "registration_time", "city", "state", "zip", "lat", "lon", "latitude", "longitude", "artist", "song"]
 
 
 class Inputs:
@@ -33,6 +36,15 @@ class Inputs:
     def messages(self) -> DataFrame:
         return tables.messages(self.spark, self.data_dir)
 
+    @cached_property
+    def folder(self) -> str:
+        return new_work_dir(self.spark, "tables")
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        """The table written under this object's folder, and read back."""
+        overwrite_table(df, f"{self.folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
+
     def raw(self, topic: str) -> DataFrame:
         return ingest.raw_table(self.messages, topic)
 
@@ -41,8 +53,7 @@ class Inputs:
 
     @cached_property
     def listens(self) -> DataFrame:
-        checkpoint_root(self.spark)
-        return self.bronze(LISTEN).checkpoint()
+        return self.stored(self.bronze(LISTEN).select(*PLAY_COLUMNS), "plays")
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -54,19 +65,20 @@ class Inputs:
 
     @cached_property
     def dim_users(self) -> DataFrame:
-        return history.dim_users(self.listens).checkpoint()
+        return self.stored(history.in_order(history.dim_users(self.listens)), "dim_users")
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return dimensions.dim_location(dimensions.location_candidates(self.listens), self.states).checkpoint()
+        places = dimensions.dim_location(dimensions.location_candidates(self.listens), self.states)
+        return self.stored(places, "dim_location")
 
     @cached_property
     def dim_songs(self) -> DataFrame:
-        return dimensions.dim_songs(self.catalog)
+        return self.stored(dimensions.dim_songs(self.catalog), "dim_songs")
 
     @cached_property
     def dim_artists(self) -> DataFrame:
-        return dimensions.dim_artists(self.catalog)
+        return self.stored(dimensions.dim_artists(self.catalog), "dim_artists")
 
     @cached_property
     def dim_datetime(self) -> DataFrame:

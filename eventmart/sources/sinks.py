@@ -65,6 +65,8 @@ def schema_evolving_append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def publish_view(spark: SparkSession, df: DataFrame, name: str) -> None:
-    """Name a query as a view in the session catalog."""
-    df.createOrReplaceTempView(name)
+def publish_view(spark: SparkSession, query: str, name: str) -> DataFrame:
+    """Store a query over written tables as a view in the catalogue, where other sessions
+    and later jobs find it; returns the view."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return spark.table(name)

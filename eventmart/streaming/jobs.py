@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions import epoch_ms_to_timestamp
-from eventmart.operators.dimensions import LOCATION_COLUMNS
+from eventmart.operators.dimensions import LOCATION_COLUMNS, location_candidates
+from eventmart.operators.dimensions import dim_location as build_dim_location
 from eventmart.operators.events import parse_all_topics
 from eventmart.operators.history import dim_users as build_dim_users
 from eventmart.operators.ingest import bronze_enrich, raw_envelope, topic_messages
@@ -19,7 +20,7 @@ from eventmart.operators.ordered import hour_bucket, previous_values, running_ag
 from eventmart.schemas import AUTH, LISTEN
 from eventmart.session import new_work_dir
 from eventmart.sources.streams import message_stream
-from eventmart.sources.tables import table_path
+from eventmart.sources.tables import read_table, table_path
 from eventmart.streaming import ingest
 from eventmart.streaming.rebuild import KeyedRebuild
 from eventmart.streaming.runner import await_all, incremental_run
@@ -111,6 +112,36 @@ def stream_location_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/places")
 
 
+def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place dimension, to which the listen stream appends each new place once."""
+    root = new_work_dir(spark, "dim_location")
+    places = build_dim_location(location_candidates(_bronze_listen_stream(spark, data_dir)), read_table(spark, data_dir, "state_codes"))
+    writer = places.writeStream.format("parquet").outputMode("append").option("path", f"{root}/dim_location")
+    await_all([incremental_run(writer, f"{root}/_checkpoint", "dim_location")])
+    return spark.read.schema(places.schema).parquet(f"{root}/dim_location")
+
+
+def wide_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide view over the pipeline's tables, with the default calendar, stored in the catalogue."""
+    from eventmart.streaming.pipeline import publish_wide_view, run_facts
+
+    root = new_work_dir(spark, "wide_fact")
+    run_facts(spark, data_dir, root, covering=False)
+    return publish_wide_view(spark, root)
+
+
+def fact_stream_repair(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """The fact table written period by period while its dimensions grew, then repaired."""
+    from eventmart.operators.star import FACT_COLUMNS
+    from eventmart.streaming import pipeline
+
+    root = new_work_dir(spark, "fact_stream_repair")
+    ingest.multi_topic_ingest(spark, _feed(spark, data_dir), root)
+    pipeline.facts_by_arrival(spark, data_dir, root, days, covering=False)
+    pipeline.repair_facts(spark, root)
+    return pipeline.fact_table(spark, root).read().select(*FACT_COLUMNS)
+
+
 def windowed_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and distinct listeners per one-hour event-time window."""
     root = new_work_dir(spark, "windowed_play_counts")

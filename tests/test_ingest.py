@@ -45,8 +45,10 @@ def test_quarantine_keeps_invalid_bytes_readable(spark):
 
 
 def test_text_after_the_object_makes_a_payload_malformed(spark):
-    payloads = ['{"ts": 5, "userId": "1"} junk', '{"ts": 5}, {"ts": 6}', '{"ts": 5} {"ts": 6}', ' {"ts": 5, "duration": 1.5} \n', '{"ts": 5}']
+    payloads = ['{"ts": 5, "userId": "1"} junk', '{"ts": 5}, {"ts": 6}', '{"ts": 5} {"ts": 6}', ' {"ts": 5, "duration": 1.5} \n', '{"ts": 5}',
+                '{"ts": 5}] junk', '{"ts": 5}]', '', '{"ts": 5},', ', {"ts": 5}']
     raw = raw_table(_msgs(spark, payloads), "listen_events").orderBy("kafka_offset").collect()
-    assert [r.ts for r in raw] == [None, None, None, 5, 5]
+    assert [r.ts for r in raw] == [None, None, None, 5, 5, None, None, None, None, None]
     got = {r.offset: r.reason for r in malformed_quarantine(_msgs(spark, payloads)).collect()}
-    assert got == {0: "not_json", 1: "not_json", 2: "not_json", 3: "type_mismatch"}
+    assert got == {0: "not_json", 1: "not_json", 2: "not_json", 3: "type_mismatch", 5: "not_json", 6: "not_json",
+                   7: "empty", 8: "not_json", 9: "not_json"}
