@@ -38,9 +38,12 @@ def bronze_query(spark: SparkSession, raw_path: str, bronze_path: str, checkpoin
     return incremental_run(writer, checkpoint, f"bronze_{topic}")
 
 
-def multi_topic_ingest(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    """Run raw then bronze ingestion for all four topics and report rows per table."""
-    raw_q = [raw_query(stream, t, f"{root}/raw/{t}", f"{root}/_checkpoints/raw_{t}") for t in TOPICS]
+def multi_topic_ingest(spark: SparkSession, stream: DataFrame, root: str, source: str = "") -> DataFrame:
+    """Run raw then bronze ingestion for all four topics and report rows per table.
+
+    Feeds kept in several folders go to the same tables; each needs a ``source`` name, under
+    which its progress is kept."""
+    raw_q = [raw_query(stream, t, f"{root}/raw/{t}", f"{root}/_checkpoints/{source}raw_{t}") for t in TOPICS]
     await_all(raw_q)
     bronze_q = []
     for t in TOPICS:

@@ -17,8 +17,9 @@ from eventmart.operators.events import parse_all_topics
 from eventmart.operators.history import dim_users as build_dim_users
 from eventmart.operators.ingest import bronze_enrich, raw_envelope, topic_messages
 from eventmart.operators.ordered import hour_bucket, previous_values, running_aggregate
-from eventmart.schemas import AUTH, LISTEN
+from eventmart.schemas import AUTH, LISTEN, MESSAGE_SCHEMA
 from eventmart.session import new_work_dir
+from eventmart.sources.sinks import read_if_exists
 from eventmart.sources.streams import message_stream
 from eventmart.sources.tables import read_table, table_path
 from eventmart.streaming import ingest
@@ -142,6 +143,22 @@ def fact_stream_repair(spark: SparkSession, data_dir: str, days: int = 28) -> Da
     return pipeline.fact_table(spark, root).read().select(*FACT_COLUMNS)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined messages corrected and sent to their topics again, and from there ingested."""
+    from eventmart.streaming.replay import quarantine_table, send_corrected, sent_messages
+
+    root = new_work_dir(spark, "quarantine_replay")
+    ingest.multi_topic_ingest(spark, _feed(spark, data_dir), root)
+    send_corrected(spark, read_table(spark, data_dir, "topic_messages"), f"{root}/feed", quarantine_table(spark, root))
+    feed = read_if_exists(spark, f"{root}/feed")
+    if feed is None:
+        feed = spark.createDataFrame([], MESSAGE_SCHEMA)
+    else:
+        ingest.multi_topic_ingest(spark, message_stream(spark, f"{root}/feed"), root, source="replayed_")
+    sent, field = sent_messages(feed).withColumn("value", F.col("value").cast("string")), lambda name: F.get_json_object("value", f"$.{name}").cast("long")
+    return sent.select("topic", "partition", "offset", field("ts").alias("ts"), F.when(F.col("topic") == LISTEN, field("duration")).alias("duration"), "value")
+
+
 def windowed_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and distinct listeners per one-hour event-time window."""
     root = new_work_dir(spark, "windowed_play_counts")
@@ -243,8 +260,6 @@ def stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{root}/messages"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        from eventmart.sources.sinks import read_if_exists
-
         mark_repeats(batch, read_if_exists(spark, path)).write.mode("append").parquet(path)
 
     q = incremental_run(_feed(spark, data_dir).writeStream.foreachBatch(write), f"{root}/_checkpoint", "stream_message_dedup")
