@@ -140,14 +140,16 @@ def suspect_payloads(messages: DataFrame) -> DataFrame:
         one = topic_messages(messages, topic)
         text = F.col("value").cast("string")
         schema = event_schema(topic).add("_corrupt", T.StringType())
+        # Behind a generator the payload is parsed once, not once for each field looked at.
         typed = F.from_json(text, schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+        one, typed = one.select("*", F.explode(F.array(typed)).alias("_typed")), F.col("_typed")
         nested = F.lit(False)
         for n, t in event_fields(topic):
             if isinstance(t, T.StringType):
                 nested = nested | F.coalesce(F.substring(typed.getField(n), 1, 1).isin("{", "["), F.lit(False))
         empty = F.col("value").isNull() | (F.length(F.col("value")) == 0)
         parts.append(one.where(empty | typed.getField("_corrupt").isNotNull() | nested | ~_one_value(text))
-                     .withColumn("reason", F.when(empty, F.lit("empty"))))
+                     .withColumn("reason", F.when(empty, F.lit("empty"))).drop("_typed"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

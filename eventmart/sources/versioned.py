@@ -37,6 +37,14 @@ class VersionedTable:
         """The rows of the latest commit; None while there are none."""
         return self.spark.sql(self.query()) if any(version for _, version, _ in self._entries()[1]) else None
 
+    def versions(self) -> dict[str | None, str]:
+        """For each part, as text, a value that changes whenever its rows do."""
+        held: dict = {}
+        for part, version, _ in self._entries()[1]:
+            if version is not None:
+                held.setdefault(part, []).append(version)
+        return {part: " ".join(sorted(names)) for part, names in held.items()}
+
     def query(self) -> str:
         """Spark SQL for the table's current rows, whatever is committed when it runs."""
         schema = self.spark.read.option("mergeSchema", True).parquet(f"{self.path}/data").drop("version").schema

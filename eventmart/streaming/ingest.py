@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventmart.operators.ingest import bronze_enrich, raw_envelope, topic_messages
 from eventmart.schemas import TOPICS
+from eventmart.sources.erasure import without_erased
 from eventmart.sources.sinks import append_new_rows, read_if_exists
 from eventmart.sources.streams import table_stream
 from eventmart.streaming.runner import await_all, incremental_run
@@ -21,12 +22,14 @@ from eventmart.streaming.runner import await_all, incremental_run
 RAW_KEY = ["kafka_partition", "kafka_offset"]
 
 
-def raw_query(stream: DataFrame, topic: str, raw_path: str, checkpoint: str):
-    """Start the query that moves one topic from the feed to its raw table."""
+def raw_query(stream: DataFrame, topic: str, raw_path: str, checkpoint: str, erased_users: str | None = None):
+    """Start the query that moves one topic from the feed to its raw table, without the events
+    of users on the list ``erased_users``."""
     one = topic_messages(stream, topic).select("topic", "partition", "offset", "timestamp", "value")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_new_rows(raw_envelope(batch, topic), raw_path, RAW_KEY, range_col="kafka_offset")
+        rows = raw_envelope(batch, topic)
+        append_new_rows(rows if erased_users is None else without_erased(rows, erased_users), raw_path, RAW_KEY, range_col="kafka_offset")
 
     return incremental_run(one.writeStream.foreachBatch(write), checkpoint, f"raw_{topic}")
 
@@ -43,7 +46,7 @@ def multi_topic_ingest(spark: SparkSession, stream: DataFrame, root: str, source
 
     Feeds kept in several folders go to the same tables; each needs a ``source`` name, under
     which its progress is kept."""
-    raw_q = [raw_query(stream, t, f"{root}/raw/{t}", f"{root}/_checkpoints/{source}raw_{t}") for t in TOPICS]
+    raw_q = [raw_query(stream, t, f"{root}/raw/{t}", f"{root}/_checkpoints/{source}raw_{t}", f"{root}/erased_users") for t in TOPICS]
     await_all(raw_q)
     bronze_q = []
     for t in TOPICS:

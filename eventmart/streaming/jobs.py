@@ -15,9 +15,9 @@ from eventmart.operators.dimensions import LOCATION_COLUMNS, location_candidates
 from eventmart.operators.dimensions import dim_location as build_dim_location
 from eventmart.operators.events import parse_all_topics
 from eventmart.operators.history import dim_users as build_dim_users
-from eventmart.operators.ingest import bronze_enrich, raw_envelope, topic_messages
+from eventmart.operators.ingest import bronze_enrich, malformed_quarantine, raw_envelope, topic_messages
 from eventmart.operators.ordered import hour_bucket, previous_values, running_aggregate
-from eventmart.schemas import AUTH, LISTEN, MESSAGE_SCHEMA
+from eventmart.schemas import AUTH, LISTEN, MESSAGE_SCHEMA, TOPICS
 from eventmart.session import new_work_dir
 from eventmart.sources.sinks import read_if_exists
 from eventmart.sources.streams import message_stream
@@ -159,6 +159,37 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return sent.select("topic", "partition", "offset", field("ts").alias("ts"), F.when(F.col("topic") == LISTEN, field("duration")).alias("duration"), "value")
 
 
+def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pipeline run to its fact table, and the daily summary of it."""
+    from eventmart.streaming import pipeline, summary
+
+    root = new_work_dir(spark, "gold_daily_summary")
+    pipeline.run_facts(spark, data_dir, root, covering=False)
+    summary.refresh_daily_summary(spark, root)
+    return summary.summary_table(spark, root).read().select(*summary.COLUMNS)
+
+
+def user_erasure(spark: SparkSession, data_dir: str, user: str = "1") -> DataFrame:
+    """The stored tables of the pipeline without one user's data; rows before, erased and left."""
+    from eventmart.plans.inputs import Inputs
+    from eventmart.sources.erasure import BUCKET, erase_user, in_buckets
+    from eventmart.sources.versioned import VersionedTable
+    from eventmart.streaming.replay import quarantine_table
+
+    root, inputs = new_work_dir(spark, "user_erasure"), Inputs(spark, data_dir)
+    events = {f"{layer}_{topic}": VersionedTable(spark, f"{root}/{layer}/{topic}", BUCKET, "int") for layer in ("raw", "bronze") for topic in TOPICS}
+    history, facts = VersionedTable(spark, f"{root}/silver/dim_users", BUCKET, "int"), VersionedTable(spark, f"{root}/gold/fact_stream", "date_part")
+    for topic in TOPICS:
+        events[f"raw_{topic}"].replace(in_buckets(inputs.raw(topic)))
+        events[f"bronze_{topic}"].replace(bronze_enrich(events[f"raw_{topic}"].read()))
+    history.replace(in_buckets(inputs.dim_users))
+    facts.replace(inputs.fact_stream)
+    quarantine = quarantine_table(spark, root)
+    quarantine.replace(malformed_quarantine(inputs.messages))
+    counts = erase_user(spark, user, events, history, facts, quarantine, f"{root}/erased_users")
+    return spark.createDataFrame([(name, *found.values()) for name, found in counts.items()], "table_name string, rows_before long, rows_erased long, rows_left long")
+
+
 def windowed_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and distinct listeners per one-hour event-time window."""
     root = new_work_dir(spark, "windowed_play_counts")
@@ -333,6 +364,19 @@ MULTI_TOPIC_INGEST_SQL = " UNION ALL ".join(
     for t in ("listen_events", "page_view_events", "auth_events", "status_change_events")
 )
 
+_SPLITS = [(s, l) for s in (False, True) for l in (False, True)]
+GOLD_DAILY_SUMMARY_SQL = f"WITH w AS ({_sql.wide_sql(_sql.fact_sql())}) " + " UNION ALL ".join(f"""
+SELECT "timestamp"::DATE AS day, {by_state} AS by_state, {by_level} AS by_level, {"state" if by_state else "NULL"} AS state, {"level" if by_level else "NULL"} AS level,
+  count(*) AS plays, count(DISTINCT userId) AS listeners, count(DISTINCT songKey) AS songs, count(DISTINCT artistKey) AS artists
+FROM w GROUP BY ALL""" for by_state, by_level in _SPLITS)
+
+_ERASED_FROM = {f"{layer}_{t}": (_sql.raw_sql(t), "userId = '1'") for layer in ("raw", "bronze") for t in TOPICS}
+_ERASED_FROM |= {"dim_users": (_sql.dim_users_sql(), "userId = '1'"),
+                 "fact_stream": (_sql.fact_sql(), f"userKey IN (SELECT userKey FROM ({_sql.dim_users_sql()}) WHERE userId = '1')")}
+USER_ERASURE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_before, count(*) FILTER (WHERE theirs) AS rows_erased, count(*) FILTER (WHERE theirs IS NOT TRUE) AS rows_left "
+    f"FROM (SELECT {theirs} AS theirs FROM ({rows}))" for name, (rows, theirs) in _ERASED_FROM.items())
+
 STREAM_SCD2_SQL = _sql.dim_users_sql()
 
 DIM_USERS_INCREMENTAL_SQL = _sql.dim_users_sql()

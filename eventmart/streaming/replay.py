@@ -14,6 +14,7 @@ from eventmart.operators.ingest import malformed_quarantine
 from eventmart.operators.ordered import running_aggregate
 from eventmart.operators.replay import POSITION, corrected_messages
 from eventmart.schemas import MESSAGE_SCHEMA
+from eventmart.session import checkpoint_root
 from eventmart.sources.sinks import append_table, read_if_exists
 from eventmart.sources.versioned import VersionedTable
 
@@ -59,6 +60,8 @@ def send_corrected(spark: SparkSession, messages: DataFrame, outbox: str, quaran
     corrected = corrected_messages(held).join(sent_messages(feed).select(*POSITION), POSITION, "left_anti")
     key = F.format_string("replay of %d:%d", "partition", "offset").cast("binary")
     new = corrected.select("topic", "partition", F.col("offset").alias("order"), key.alias("key"), F.col("value").cast("binary").alias("value"))
+    checkpoint_root(spark)
+    new = new.checkpoint()  # read several times
     if new.isEmpty():
         return
     append_messages(new, feed, outbox)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventmart.operators.star import FACT_COLUMNS
 from eventmart.plans.inputs import Inputs
-from eventmart.streaming import pipeline
+from eventmart.streaming import pipeline, summary
 from tests.helpers import rows_of
 
 
@@ -35,6 +35,8 @@ def test_late_events_are_repaired_by_date(spark, fed):
     before = _files(root)
     assert pipeline.run_pipeline(spark, folder, root).count() > 0
     assert _files(root) == before
+    assert summary.refresh_daily_summary(spark, root) and summary.refresh_daily_summary(spark, root) == []
+    summed_up = _files(f"{root}/gold/daily_summary/data")
 
     arrive(first=False)
     pipeline.run_facts(spark, folder, root, covering=False)
@@ -48,6 +50,13 @@ def test_late_events_are_repaired_by_date(spark, fed):
     assert kept.items() <= _files(f"{root}/gold/fact_stream/data").items()
     assert pipeline.repair_facts(spark, root) == []
 
+    days = set(summary.refresh_daily_summary(spark, root))
+    sums = summary.summary_table(spark, root).read()
+    assert days >= {d for d in dates if d} and rows_of(sums, summary.COLUMNS) == rows_of(summary.daily_summary(inputs.wide_fact))
+    new = _files(f"{root}/gold/daily_summary/data").keys() - summed_up.keys()
+    assert {f.split("/day=")[1].split("/")[0] for f in new if "/day=" in f} <= {str(d) for d in days}
+    assert len(days) < sums.select("day").distinct().count()
+
     view = spark.newSession().table("wide_fact")  # stored by the first run; shows the repaired facts
     assert rows_of(view) == rows_of(inputs.wide_fact, view.columns)
 
