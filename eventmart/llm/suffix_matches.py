@@ -4,8 +4,8 @@ Only the suffixes that begin at minimisers are kept: the words where the hash of
 is the least in a window. Equal passages have the same minimisers, so every passage of
 ``passage`` words has a kept suffix that agrees for its first ``_PREFIX`` words. Suffixes are
 sorted by those words and compared with the earliest of their equals. Matches that touch are
-joined, and each is then extended word by word to the left and right, as far as the next
-minimiser can be.
+joined, and those at the edge of a repeated stretch are then extended word by word to the
+left and right, as far as the next minimiser can be.
 
 Nothing shorter than ``_PREFIX`` words is reported. White space and case do not count. Null
 and empty texts have no suffixes and stay as they are.
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.llm.repeats import cut_out, later_copies, text_groups
@@ -40,7 +40,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     suffixes = docs.select("doc_id", "text").mapInArrow(_suffixes, "key long, doc_id long, first int")
     pairs = later_copies(suffixes).select("doc_id", "first", F.col("kept.doc_id").alias("kept_doc_id"), (F.col("kept.first") - F.col("first")).alias("shift"))
     runs = pairs.groupBy("doc_id", "kept_doc_id", "shift").agg(F.sort_array(F.collect_list("first")).alias("places"))
-    runs = save(runs.mapInArrow(_chain, "doc_id long, kept_doc_id long, shift int, first int, last int"), folder, "runs")
+    runs = runs.mapInArrow(_chain, "doc_id long, kept_doc_id long, shift int, first int, last int")
+    runs = save(_with_edges(runs), folder, "runs")
+    inner, runs = runs.where("not at_edge"), runs.where("at_edge")
     moved = runs.select(F.col("kept_doc_id").alias("doc_id"), (F.col("first") + F.col("shift")).alias("first"), (F.col("last") + F.col("shift")).alias("last"))
     wanted = runs.select("doc_id", "first", "last").unionByName(moved)
     wanted = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("places"))
@@ -50,7 +52,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     pairs = runs.withColumns({"kept_first": F.col("first") + F.col("shift"), "kept_last": F.col("last") + F.col("shift")})
     return (pairs.join(sides, ["doc_id", "first", "last"]).join(kept, ["kept_doc_id", "kept_first", "kept_last"])
             .select("doc_id", "first", "last", "kept_doc_id", "before", "after", "kept_before", "kept_after")
-            .mapInArrow(_extend, "doc_id long, first int, last int, kept_doc_id long"))
+            .mapInArrow(_extend, "doc_id long, first int, last int, kept_doc_id long")
+            .unionByName(inner.select("doc_id", "first", "last", "kept_doc_id")))
+
+
+def _with_edges(runs: DataFrame) -> DataFrame:
+    """Adds ``at_edge``: whether extending a match can lengthen the unbroken stretch of words
+    that it is part of. Further inside, neighbours cover the words."""
+    in_order = Window.partitionBy("doc_id").orderBy("first", "last", "kept_doc_id", "shift")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = runs.withColumn("begins", F.coalesce(F.col("first") > reached, F.lit(True)))
+    runs = runs.withColumn("stretch", F.count_if("begins").over(in_order))
+    stretch = Window.partitionBy("doc_id", "stretch")
+    edge = (F.col("first") < F.min("first").over(stretch) + _WINDOW) | (F.col("last") > F.max("last").over(stretch) - _WINDOW)
+    return runs.withColumn("at_edge", edge).drop("begins", "stretch")
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventmart.llm import repeats, sentence_spans, suffix_matches
 
@@ -72,3 +73,21 @@ def test_minimisers_are_the_least_of_their_windows():
 
 def test_cutting_words():
     assert repeats.without_words(" a b\n c dé  e ", [(0, 1), (2, 4), (3, 4)]) == "b\n e"
+
+
+def test_matches_inside_a_stretch_need_no_extension(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    base, texts = [f"w{i}" for i in range(400)], []
+    for _ in range(40):  # near copies: a few words of one text changed
+        words = list(base)
+        for at in rng.integers(0, 400, 6):
+            words[at] = f"x{rng.integers(1000)}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def covered():
+        return {(r.doc_id, word) for r in suffix_matches.repeated_passages(docs).collect() for word in range(r.first, r.last)}
+
+    found = covered()
+    monkeypatch.setattr(suffix_matches, "_with_edges", lambda runs: runs.withColumn("at_edge", F.lit(True)))
+    assert found == covered() and len(found) > 10_000
