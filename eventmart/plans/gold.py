@@ -46,7 +46,7 @@ def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, orphan and repeated keys per dimension of the fact table."""
     inp = Inputs(spark, data_dir)
     users, artists, songs, locations, hours = inp.dims()
-    return star.star_integrity(inp.fact_stream, {
+    return star.star_integrity(inp.stored(inp.fact_stream, "fact_stream"), {  # each count reads one column of it
         "users": (users, "userKey"),
         "artists": (artists, "artistKey"),
         "songs": (songs, "songKey"),
