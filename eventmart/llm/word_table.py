@@ -55,10 +55,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ids, sizes, places, words = [], [], [], {}
 
     def block() -> pa.RecordBatch:
-        # The numbers' first bytes, then their second ones and so on: the last ones are mostly zero.
-        packed = zstandard.compress(np.concatenate(places).view(np.uint8).reshape(-1, 4).T.tobytes())
+        # Frequent words get small numbers. Of all numbers first bytes go first, then second ones and so on: the last ones are mostly zero.
+        used = np.concatenate(places)
+        order = np.argsort(-np.bincount(used, minlength=len(words)), kind="stable")
+        number = np.empty(len(words), "<u4")
+        number[order] = np.arange(len(words))
+        packed = zstandard.compress(number[used].view(np.uint8).reshape(-1, 4).T.tobytes(), 9)
         return pa.record_batch([pa.array([next(numbers)]), pa.array([ids], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int32())), pa.array([packed], pa.binary()),
-                                pa.array([list(words)], pa.list_(pa.string()))], names=["block", "docs", "sizes", "places", "words"])
+                                pa.ListArray.from_arrays([0, len(words)], pa.array(words, pa.string()).take(pa.array(order)))], names=["block", "docs", "sizes", "places", "words"])
 
     for batch in small_batches(batches):
         texts = [_WORD.findall(text or "") for text in batch["text"].to_pylist()]
