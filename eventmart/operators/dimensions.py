@@ -3,7 +3,7 @@ plus the track catalogue join and catalogue quality checks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions import calendar_parts, clean_name, surrogate_key, time_series, to_double, to_int
@@ -41,6 +41,34 @@ def dim_location(places: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
+def city_key(city: str = "city", state: str = "state") -> list[Column]:
+    """What rows of one city have in common: state and city without outer spaces, in upper case."""
+    return [F.upper(F.trim(F.col(state))).alias("_state"), F.upper(F.trim(F.col(city))).alias("_city")]
+
+
+def cities(listens: DataFrame, places: DataFrame) -> DataFrame:
+    """One row per city: its most played spelling and coordinates, its rows in ``places`` and its plays.
+
+    Plays are counted per city, spelling and coordinates before anything is chosen, so a
+    city with very many plays is a few rows by then.
+    """
+    plays = location_candidates(listens).groupBy(*city_key(), F.trim("city").alias("city"), "latitude", "longitude").agg(F.count("*").alias("n"))
+    spelling = plays.groupBy("_state", "_city", "city").agg(F.sum("n").alias("n")).groupBy("_state", "_city").agg(
+        F.min_by("city", F.struct(-F.col("n"), "city")).alias("city"), F.sum("n").alias("plays"))
+    place = F.struct("latitude", "longitude")
+    spots = plays.where("latitude is not null and longitude is not null").groupBy("_state", "_city", "latitude", "longitude").agg(F.sum("n").alias("n"))
+    spots = spots.groupBy("_state", "_city").agg(F.min_by(place, F.struct(-F.col("n"), place)).alias("spot"))
+    variants = places.groupBy(*city_key(state="stateCode")).agg(F.count("*").alias("variants"))
+    return spelling.join(variants, ["_state", "_city"]).join(spots, ["_state", "_city"], "left").select(
+        F.col("_state").alias("stateCode"), "city", "spot.latitude", "spot.longitude", "variants", "plays")
+
+
+def city_of_places(places: DataFrame, clean: DataFrame) -> DataFrame:
+    """Every row of ``places`` with the city and state of ``cities`` that it belongs to."""
+    own = clean.select(*city_key(state="stateCode"), F.col("city").alias("cleanCity"), F.col("stateCode").alias("cleanStateCode"))
+    return places.withColumns({"_state": city_key(state="stateCode")[0], "_city": city_key()[1]}).join(own, ["_state", "_city"], "left").drop("_state", "_city")
+
+
 def dim_songs(catalog: DataFrame) -> DataFrame:
     """Typed catalogue rows that have a title and an artist, with a key from the song id."""
     rows = catalog.where(F.col("title").isNotNull() & F.col("artist_name").isNotNull())

@@ -55,6 +55,13 @@ def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
+def catalogue_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event date, the share of plays whose song the catalogue knows."""
+    facts = Inputs(spark, data_dir).fact_stream
+    return facts.groupBy(F.col("date_part").alias("day")).agg(F.count("*").alias("plays"), F.count("songKey").alias("resolved")).withColumn(
+        "coverage", F.col("resolved") / F.col("plays"))
+
+
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each raw table and of the wide view."""
     inp = Inputs(spark, data_dir)
@@ -132,6 +139,9 @@ UNION ALL SELECT 'datetime', count(*) FILTER (WHERE dateKey IS NULL),
   count(*) FILTER (WHERE dateKey IS NOT NULL AND dateKey NOT IN (SELECT k FROM dd)),
   (SELECT count(*) FROM (SELECT k FROM dd GROUP BY k HAVING count(*) > 1)) FROM f"""
 
+CATALOGUE_COVERAGE_DAILY_SQL = f"""
+SELECT date_part AS day, count(*) AS plays, count(songKey) AS resolved, count(songKey) / count(*) AS coverage FROM ({FACT_STREAM_SQL}) GROUP BY date_part"""
+
 ROW_COUNTS_SQL = (
     " UNION ALL ".join(
         f"SELECT 'raw_{t}' AS table_name, count(*) AS n FROM ({_sql.raw_sql(t)})" for t in TOPICS
