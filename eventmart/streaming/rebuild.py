@@ -12,8 +12,9 @@ fixed number of hash buckets, and each micro-batch
    naming, for every bucket, the version that holds it.
 
 Buckets the batch did not touch are neither read nor rewritten.  Readers use
-the latest committed manifest, so they never see a half-written batch, and a
-replayed batch rewrites the same folders from the same inputs.
+the latest committed manifest, so they never see a half-written batch.  A batch that
+failed before its manifest is written again from the same inputs; one that has a manifest
+is left as it is.
 """
 
 from __future__ import annotations
@@ -58,6 +59,10 @@ class KeyedRebuild:
         rows = manifests.where(F.col("v") == latest).select("bucket", "version").collect()
         return latest, {r["bucket"]: r["version"] for r in rows}
 
+    def _committed(self, batch_id: int) -> bool:
+        manifests = read_if_exists(self.spark, self.manifests_path)
+        return manifests is not None and not manifests.where(F.col("v") == batch_id).isEmpty()
+
     def _read_buckets(self, placement: dict[int, int]) -> DataFrame | None:
         paths = [f"{self.versions_path}/v={v}/{_KB}={b}" for b, v in sorted(placement.items())]
         return self.spark.read.parquet(*paths) if paths else None
@@ -68,8 +73,9 @@ class KeyedRebuild:
         return self._read_buckets(placement)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch of log rows into the result; empty batches change nothing."""
-        if batch.isEmpty():
+        """Fold one micro-batch of log rows into the result; empty batches change nothing, nor
+        do batches that were committed before, whose files readers may be using."""
+        if batch.isEmpty() or self._committed(batch_id):
             return
         tagged = batch.withColumn(_KB, self._bucket())
         tagged.write.mode("overwrite").partitionBy(_KB).parquet(f"{self.log_path}/batch_id={batch_id}")
@@ -90,6 +96,6 @@ class KeyedRebuild:
         for r in written:
             placement[r[0]] = batch_id
         rows = [(b, v) for b, v in sorted(placement.items())]
-        self.spark.createDataFrame(rows, "bucket int, version int").write.mode("overwrite").parquet(
+        self.spark.createDataFrame(rows, "bucket int, version int").coalesce(1).write.mode("overwrite").parquet(
             f"{self.manifests_path}/v={batch_id}"
         )

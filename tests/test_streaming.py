@@ -58,8 +58,10 @@ def test_replayed_batch_changes_nothing(spark, data_root):
     h = KeyedRebuild(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), ["userId"], dim_users)
     h.apply(first, 0)
     h.apply(second, 1)
-    once = rows_of(h.current())
+    current = h.current()  # a reader that goes on while a batch is replayed
+    once, files = rows_of(current), sorted(current.inputFiles())
     h.apply(second, 1)
+    assert sorted(h.current().inputFiles()) == files and rows_of(current) == once
     h.apply(first.limit(0), 2)
     assert rows_of(h.current()) == once
     assert once == rows_of(dim_users(listens), h.current().columns)
