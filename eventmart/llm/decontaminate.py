@@ -3,7 +3,8 @@
 A text within k edits of an item of m characters keeps at least m - q + 1 - kq of the item's
 q-grams, all within k diagonals of each other. So shared q-grams are counted in bands of
 diagonals that overlap by k, and only regions that reach this bound are aligned, within the
-same band. Nothing within the edit budget is missed.
+same band. Items for which that bound is below one are looked for by shorter q-grams, as k edits
+leave one of k + 1 equal pieces intact. So nothing within the edit budget is missed.
 
 Case and the kind and amount of white space do not count. Null and empty texts, and those
 of white space alone, match nothing. Items too short for the bound are found if the document
@@ -72,8 +73,6 @@ class _Items:
         self.codes = [characters(t) for t in self.texts]
         self.sizes = np.array([len(c) for c in self.codes], np.int64)
         self.budget = (self.sizes * edits).astype(np.int64)
-        # With no q-gram certain to remain, fewer edits are allowed: as many as leave one.
-        self.budget = np.maximum(np.minimum(self.budget, (self.sizes - q) // q), 0)
         self.least = self.sizes - q + 1 - self.budget * q
         grams = [gram_hashes(c, q) if len(c) >= q else np.empty(0, np.uint64) for c in self.codes]
         owner = np.repeat(np.arange(len(items)), [len(g) for g in grams])
@@ -87,19 +86,25 @@ class _Items:
 
 
 @functools.lru_cache(maxsize=2)
-def _index(held, edits: float, q: int) -> _Items:
-    return _Items(held.value, edits, q)
+def _indexes(held, edits: float, q: int) -> list[_Items]:
+    """The items by q-grams of ``q`` characters, and by shorter ones those that may keep none of these."""
+    piece = lambda text: len(text) // (int(len(text) * edits) + 1)
+    tight = [item for item in held.value if len(item[1]) >= q > piece(item[1])]
+    usual = [item for item in held.value if not len(item[1]) >= q > piece(item[1])]
+    shorter = [_Items(tight, edits, max(min(piece(text) for _, text in tight), 1))] if tight else []
+    return [_Items(usual, edits, q), *shorter]
 
 
 def _find(batches: Iterator[pa.RecordBatch], items, edits: float, q: int) -> Iterator[pa.RecordBatch]:
-    index = _index(items, edits, q)
+    indexes = _indexes(items, edits, q)
     for batch in small_batches(batches):
         docs, texts = batch["doc_id"].to_pylist(), [normalised(t) for t in batch["text"].to_pylist()]
         group = np.cumsum([len(t) for t in texts]) // _TEXT_CHARS
         starts = np.flatnonzero(np.diff(group, prepend=-1))
         rows = []
         for at, stop in zip(starts, [*starts[1:], len(texts)], strict=True):
-            rows += [(docs[at + d], index.ids[i], a, b, n, bool(index.sizes[i] >= q or b - a == len(texts[at + d]))) for d, i, a, b, n in _regions(texts[at:stop], index)]
+            for index in indexes:
+                rows += [(docs[at + d], index.ids[i], a, b, n, bool(index.sizes[i] >= q or b - a == len(texts[at + d]))) for d, i, a, b, n in _regions(texts[at:stop], index)]
         if rows:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), [pa.int64()] * 4 + [pa.int32(), pa.bool_()], strict=True)],

@@ -27,7 +27,7 @@ _BUCKETS = 1 << 13
 _PARTS = 16
 _EVIDENCE = 100  # n-grams in a row depend on each other; more than so many don't make an answer surer
 _SLICE = 1 << 20
-_letter = re.compile(r"[^\W\d_]")
+_maybe_letter = re.compile(r"[^\W\d_]")
 
 
 class LanguageCodes:
@@ -63,6 +63,11 @@ def codewords(n: int) -> np.ndarray:
             return codes
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether the text has a letter; signs for numbers, such as ² and Ⅷ, are none."""
+    return any(found.group().isalpha() for found in _maybe_letter.finditer(text or ""))
+
+
 def train(docs: DataFrame) -> LanguageCodes:
     """Learn from ``text`` and ``lang``; rows in which either is null, or without a letter, are passed over."""
     sums = (
@@ -103,7 +108,7 @@ def _sum_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            if _letter.search(text):
+            if has_letter(text):
                 sums[lang] = sums.get(lang, 0) + _shares(text)[0]
     for lang, total in sums.items():
         yield pa.RecordBatch.from_pydict({"lang": [lang] * _PARTS, "part": pa.array(range(_PARTS), pa.int32()),
@@ -121,7 +126,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageCodes, margin: fl
             part = batch.slice(at, 256)
             texts = part["text"].to_pylist()
             shares, counts = zip(*map(_shares, (t or "" for t in texts)), strict=True)
-            known = np.array([bool(model.languages and t and _letter.search(t)) for t in texts])
+            known = np.array([bool(model.languages) and has_letter(t) for t in texts])
             chance = model.predict(np.array(shares), np.array(counts)) if model.languages else np.zeros((len(texts), 1))
             top = np.sort(np.c_[np.zeros(len(texts)), chance], 1)[:, -2:]
             yield pa.RecordBatch.from_arrays(

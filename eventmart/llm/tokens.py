@@ -17,6 +17,7 @@ from eventmart.llm.words import SPACE, hash_words
 
 # How the vocabulary's texts are cut before characters are joined.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"  # the vocabulary's one special token, whose id comes after all others
 _HELD = 500_000
 # First bytes of white space: ASCII, and those that begin longer white-space characters.
 _maybe_space = np.isin(np.arange(256), [*SPACE, 0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3])
@@ -28,7 +29,7 @@ class WordIds:
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
         self.width = np.zeros(max(ranks.values()) + 1, np.int64)
         self.width[list(ranks.values())] = [len(token) for token in ranks]
         self._forget()
@@ -38,7 +39,7 @@ class WordIds:
         self.ids = np.empty(0, np.uint32)
 
     def _whole(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, disallowed_special=())
+        return self.encoding.encode_to_numpy(text, allowed_special="all")
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
         """Add words, each with a space before it. Their ids are told apart by the bytes they stand for."""
@@ -50,7 +51,7 @@ class WordIds:
         self.words, self.starts, self.sizes, self.ids = hashes[order], starts[order], sizes[order], np.r_[self.ids, ids]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each whole text; a null text has none. Names of special tokens are ordinary text."""
+        """The ids of each whole text; a null text has none. The name of the special token gives its id."""
         coded = [(t or "").encode() for t in texts]
         data = b" ".join(coded)
         hashes, starts, ends = hash_words(data, b" ", fold=False)
@@ -58,6 +59,7 @@ class WordIds:
         # Where white space is on both sides of a space, the text can't be cut; it is taken whole.
         odd = _maybe_space[np.frombuffer(data, np.uint8)[starts]]
         odd = np.diff(np.r_[0, np.cumsum(odd)][cuts]) > 0
+        odd |= [END_OF_TEXT.encode() in c for c in coded]
         whole = odd | (np.diff(cuts) != [c.count(b" ") + 1 for c in coded])
         use = np.repeat(~whole, np.diff(cuts))
         use[cuts[:-1][~whole]] = False  # no space before the first word

@@ -54,3 +54,7 @@ def test_quality_of_held_out_texts(spark):
     assert len(found) == len(rows) and all(0 <= s <= 1 for s in found.values())
     alone = quality.train(known.where("quality = 1"))
     assert {r.score for r in known.select(alone.score().alias("score")).collect()} == {0.5}
+
+
+def test_number_signs_are_no_letters():
+    assert [language.has_letter(t) for t in (None, "", "12 _ ² ½ Ⅷ", "² é", "ß", "中")] == [False, False, False, True, True, True]

@@ -49,7 +49,7 @@ def test_finds_what_a_plain_search_finds(tables):
     docs, benchmark, texts, items = tables
     want = {}
     for i, item in enumerate(map(decontaminate.normalised, items)):
-        budget = max(min(int(len(item) * 0.05), (len(item) - 8) // 8), 0)
+        budget = int(len(item) * 0.05) if len(item) >= 8 else 0
         for d, text in enumerate(map(decontaminate.normalised, texts)):
             if item and (edits := least_edits(item, text)) <= budget:
                 want[d, i] = edits
@@ -80,3 +80,12 @@ def test_grams_are_equal_where_characters_are():
         assert len(grams) == len(codes) - q + 1
         assert {(i, j) for i in range(len(grams)) for j in range(len(grams)) if grams[i] == grams[j]} == {
             (i, j) for i in range(len(grams)) for j in range(len(grams)) if (codes[i : i + q] == codes[j : j + q]).all()}
+
+
+@pytest.mark.parametrize("size", range(20, 26))
+def test_short_items_keep_their_edit_budget(spark, size):
+    item = "which sea is deepest here"[:size].replace(" ", "-")
+    texts = [f"so {item[:at]}#{item[at + 1:]} then" for at in range(1, size - 1)] + [f"so {item[:5]}##{item[7:]} then"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = decontaminate.find_benchmark_texts(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.edits for r in found} == dict.fromkeys(range(size - 2), 1)

@@ -17,7 +17,7 @@ RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
 def docs(spark):
     rng = random.Random(3)
     topic = lambda k: " ".join(rng.choice(["red", "Blue.", "grün", "tea\nand", "x1"][k : k + 3]) + str(k) for _ in range(rng.randrange(1, 60)))
-    texts = [None, "", " ", "a  b \n \n c ", "  b", "<|endoftext|>", *(topic(k % 3) for k in range(60)), "long words " * 200]
+    texts = [None, "", " ", "a  b \n \n c ", "  b", "<|endoftext|>", "end <|endoftext|> of  tea<|endoftext|>", *(topic(k % 3) for k in range(60)), "long words " * 200]
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(3)
 
@@ -25,7 +25,6 @@ def docs(spark):
 @pytest.fixture(scope="module")
 def expected(docs):
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return {r.doc_id: [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 0] for r in docs.collect()}
 
 
