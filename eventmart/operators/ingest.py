@@ -10,12 +10,12 @@ shuffle, on (partition, offset).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventmart.functions import epoch_ms_to_timestamp
-from eventmart.schemas import TOPICS, event_fields, event_schema
+from eventmart.schemas import LISTEN, TOPICS, event_fields, event_schema
 
 ENVELOPE = ["kafka_timestamp", "kafka_topic", "kafka_partition", "kafka_offset"]
 
@@ -248,3 +248,20 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         (F.col("offset") - 1).alias("gap_end"),
         (F.col("offset") - F.col("prev_offset") - 1).alias("missing"),
     )
+
+
+def message_outcomes(messages: DataFrame, fates: DataFrame) -> DataFrame:
+    """Messages per arrival day, topic and outcome; every row of the feed counts once.
+
+    ``fates`` names what became of a message (topic, partition, offset, fate). Any other message of a known
+    topic has reached bronze, or as a listen event has no user. Further copies of a message are repeats.
+    """
+    pos = ["topic", "partition", "offset"]
+    known = F.coalesce(F.col("topic").isin(*TOPICS), F.lit(False))
+    days = messages.groupBy(*pos, F.to_date("timestamp").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    first = (F.row_number().over(Window.partitionBy(*pos).orderBy("day")) == 1).cast("long")
+    fate = F.when(~known, "no_table").otherwise(F.coalesce("fate", F.when(F.col("topic") == LISTEN, "no_user").otherwise("bronze")))
+    counted = days.withColumn("first", first).join(fates, pos, "left").select("day", "topic", F.explode(F.array(
+        F.struct(fate.alias("outcome"), F.col("first").alias("n")),
+        F.struct(F.when(known, "repeat").otherwise("no_table").alias("outcome"), (F.col("n") - F.col("first")).alias("n")))).alias("o"))
+    return counted.where("o.n > 0").groupBy("day", "topic", "o.outcome").agg(F.sum("o.n").alias("messages"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from eventmart.operators import star
 from eventmart.operators.history import with_versions
+from eventmart.operators.ingest import malformed_quarantine, message_outcomes
 from eventmart.plans.inputs import Inputs
-from eventmart.schemas import TOPICS
+from eventmart.schemas import LISTEN, TOPICS
 
 
 def fact_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +101,20 @@ def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def message_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every received message got on its way to the wide view, per arrival day and topic."""
+    inputs = Inputs(spark, data_dir)
+    missing = F.greatest(*[F.col(key).isNull() for key in ("userKey", "artistKey", "songKey", "dateKey", "locationKey")])
+    facts = inputs.resolved_plays(("kafka_partition", "kafka_offset")).select(
+        F.lit(LISTEN).alias("topic"), F.col("kafka_partition").alias("partition"), F.col("kafka_offset").alias("offset"),
+        F.when(missing, "unresolved").otherwise("wide").alias("fate"))
+    unreadable = malformed_quarantine(inputs.messages).where("reason in ('empty', 'not_json')").select("topic", "partition", "offset", F.lit("unreadable").alias("fate"))
+    return message_outcomes(inputs.messages, facts.union(unreadable))
+
+
 # DuckDB reference SQL, over the input tables registered as views under their names.
 from eventmart.plans import sql_fragments as _sql
+from eventmart.plans.feed import MALFORMED_QUARANTINE_SQL
 
 PLAYS_BY_LEVEL_SQL = f"""
 WITH h AS ({_sql.dim_users_sql()}),
@@ -170,3 +183,16 @@ p AS (SELECT userId, "timestamp"::DATE AS d FROM ({_sql.bronze_listens_sql()}) W
 SELECT date_trunc('month', p.d)::DATE AS month, h.level, count(DISTINCT p.userId) AS users, count(*) AS plays FROM p
 LEFT JOIN h ON h.userId = p.userId AND h.row_activation_date <= p.d AND p.d < h.row_expiration_date
 GROUP BY 1, 2"""
+
+MESSAGE_RECONCILIATION_SQL = f"""
+WITH bad AS MATERIALIZED (SELECT topic, partition, "offset" FROM ({MALFORMED_QUARANTINE_SQL}) WHERE reason IN ('empty', 'not_json')),
+facts AS MATERIALIZED ({_sql.fact_sql(extra=', p.kafka_partition, p.kafka_offset')}),
+m AS (SELECT topic, partition, "offset", "timestamp", row_number() OVER (PARTITION BY topic, partition, "offset" ORDER BY "timestamp") AS copy FROM topic_messages)
+SELECT m."timestamp"::DATE AS day, m.topic, count(*) AS messages,
+  CASE WHEN m.topic IS NULL OR m.topic NOT IN ('listen_events', 'page_view_events', 'auth_events', 'status_change_events') THEN 'no_table'
+    WHEN copy > 1 THEN 'repeat' WHEN bad.topic IS NOT NULL THEN 'unreadable' WHEN m.topic <> 'listen_events' THEN 'bronze'
+    WHEN f.kafka_offset IS NULL THEN 'no_user'
+    WHEN f.userKey IS NULL OR artistKey IS NULL OR songKey IS NULL OR dateKey IS NULL OR locationKey IS NULL THEN 'unresolved' ELSE 'wide' END AS outcome
+FROM m LEFT JOIN bad ON bad.topic = m.topic AND bad.partition = m.partition AND bad."offset" = m."offset"
+LEFT JOIN facts f ON m.topic = 'listen_events' AND f.kafka_partition = m.partition AND f.kafka_offset = m."offset"
+GROUP BY ALL"""

@@ -17,7 +17,7 @@ from eventmart.operators.events import parse_all_topics
 from eventmart.operators.history import dim_users as build_dim_users
 from eventmart.operators.ingest import bronze_enrich, malformed_quarantine, raw_envelope, topic_messages
 from eventmart.operators.ordered import hour_bucket, previous_values, running_aggregate
-from eventmart.schemas import AUTH, LISTEN, MESSAGE_SCHEMA, TOPICS
+from eventmart.schemas import AUTH, LISTEN, MESSAGE_SCHEMA, PAGE_VIEW, TOPICS
 from eventmart.session import new_work_dir
 from eventmart.sources.sinks import read_if_exists
 from eventmart.sources.streams import message_stream
@@ -244,6 +244,32 @@ def live_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def request_outcomes(views: DataFrame, listens: DataFrame) -> DataFrame:
+    """Requests for a next song and the plays that follow them, brought together by their place in the session.
+
+    Both sides go into one state per place. It keeps only the least times, so repeated messages change
+    nothing and either side may come first, in any batch.
+    """
+    def side(rows: DataFrame, requested: bool, place: str) -> DataFrame:
+        own, other = F.col("ts"), F.lit(None).cast("long")
+        return rows.dropna(subset=["userId", "sessionId", "itemInSession"]).select(
+            "userId", "sessionId", F.expr(place).alias("itemInSession"), F.lit(requested).alias("requested"), F.lit(not requested).alias("played"),
+            (own if requested else other).alias("requested_ts"), (other if requested else own).alias("played_ts"))
+
+    both = side(views.where("page = 'NextSong'"), True, "itemInSession").union(side(listens, False, "itemInSession - 1"))
+    return both.groupBy("userId", "sessionId", "itemInSession").agg(
+        F.max("requested").alias("requested"), F.max("played").alias("played"), F.min("requested_ts").alias("requested_ts"), F.min("played_ts").alias("played_ts"))
+
+
+def song_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each song request was followed by its play and after how long, and plays without a request."""
+    root = new_work_dir(spark, "song_request_outcomes")
+    topic = lambda name: parse_all_topics(_feed(spark, data_dir).where(F.col("topic") == name))
+    found = run_update_aggregate(request_outcomes(topic(PAGE_VIEW), topic(LISTEN)), root, "song_request_outcomes", ["userId", "sessionId", "itemInSession"])
+    outcome = F.when(F.col("requested") & F.col("played"), "played").when(F.col("requested"), "not_played").otherwise("not_requested")
+    return found.select("userId", "sessionId", "itemInSession", outcome.alias("outcome"), (F.col("played_ts") - F.col("requested_ts")).alias("wait_ms"))
+
+
 RETRY_WINDOW_SECONDS = 10 * 60
 
 
@@ -398,6 +424,15 @@ RUNNING_SONG_COUNTS_SQL = f"""
 SELECT song, artist, count(*) AS plays, count(DISTINCT userId) AS listeners, max("timestamp") AS last_play
 FROM {_PLAYS} GROUP BY song, artist"""
 
+SONG_REQUEST_OUTCOMES_SQL = f"""
+WITH r AS (SELECT userId, sessionId, itemInSession, min(ts) AS ts FROM ({_sql.raw_sql('page_view_events')})
+           WHERE page = 'NextSong' AND userId IS NOT NULL AND sessionId IS NOT NULL AND itemInSession IS NOT NULL GROUP BY ALL),
+p AS (SELECT userId, sessionId, itemInSession - 1 AS itemInSession, min(ts) AS ts FROM ({_sql.raw_sql('listen_events')})
+      WHERE userId IS NOT NULL AND sessionId IS NOT NULL AND itemInSession IS NOT NULL GROUP BY ALL)
+SELECT userId, sessionId, itemInSession, p.ts - r.ts AS wait_ms,
+  CASE WHEN p.userId IS NULL THEN 'not_played' WHEN r.userId IS NULL THEN 'not_requested' ELSE 'played' END AS outcome
+FROM r FULL JOIN p USING (userId, sessionId, itemInSession)"""
+
 LIVE_SESSION_TOTALS_SQL = f"""
 SELECT userId, sessionId, count(*) FILTER (WHERE topic = 'listen_events') AS plays,
   coalesce(sum(duration) FILTER (WHERE topic = 'listen_events'), 0)::BIGINT AS listened_ms,
