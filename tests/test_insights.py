@@ -150,3 +150,29 @@ def test_a_chain_of_many_artists_is_one_component(spark):
     events = spark.createDataFrame(rows, "topic string, userId string, sessionId string, itemInSession long, song string, artist string")
     got = graph.artist_co_listen_components(events).collect()
     assert len(got) == 250 and {r.component for r in got} == {"artist 000"}
+
+
+def test_nearest_tracks_among_copies_with_little_work(spark):
+    import numpy as np
+    from eventmart.operators import similarity
+
+    # Made-up tracks: 4,000 apart from each other, and 300 with the same features.
+    rng = np.random.default_rng(3)
+    values = np.c_[rng.normal(size=(4000, 3)), np.eye(12)[rng.integers(0, 12, 4000)], rng.integers(0, 2, 4000), np.full(4000, 4)]
+    values = np.r_[values, np.repeat(values[:1], 300, axis=0)]
+    names = [f"t{i:04}" for i in range(len(values))]
+    tracks = spark.createDataFrame([(n, *map(float, v)) for n, v in zip(names, values, strict=True)], ["track_id", *similarity.FEATURES])
+    got = {}
+    for r in similarity.nearest_tracks(tracks, block_size=64).orderBy("track_id", "rank").collect():
+        got.setdefault(r.track_id, []).append(r.neighbour_id)
+    spread = values.std(0)
+    points = (values - values.mean(0)) / np.where(spread > 0, spread, 1)
+    for i in [0, 4001, *range(1, 4000, 97)]:
+        distance = np.sqrt(((points - points[i]) ** 2).sum(1)).round(9)
+        distance[i] = np.inf
+        assert got[names[i]] == [names[j] for j in np.argsort(distance, kind="stable")[:5]]
+    # Few boxes lie within the fifth distance of a track, here at most 1, so few tracks are compared with it.
+    cells = similarity._cells(points, similarity._planes(points, 64))
+    sides = [np.array([f(points[cells == c], axis=0) for c in range(cells.max() + 1)]) for f in (np.min, np.max)]
+    near = similarity._boxes_within(points[:4000], np.full(4000, 1.0), *sides)
+    assert (near @ np.bincount(cells)).mean() < len(points) / 5
