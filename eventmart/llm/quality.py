@@ -2,9 +2,9 @@
 
 A document's score is a weighted sum of features of its text: shares of kinds of characters
 and how much its words and lines repeat. The weights are learnt from pairs of a good and a
-bad document by the logistic loss on the difference of their features. The cut between the
-two lies at the quantile of the scores that equals the share of bad documents among the
-labels.
+bad document by the logistic loss on the difference of their features. Every labelled
+document is in at least one pair. The cut between the two lies at the quantile of the
+scores that equals the share of bad documents among the labels.
 """
 
 from __future__ import annotations
@@ -15,13 +15,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmart.llm.tables import save
 from eventmart.llm.words import hash_texts, small_batches
+from eventmart.session import new_work_dir
 
 CUT = 0.3  # the score at the quantile that parts good from bad
-_PAIRS = 100_000
+_PAIRS = 100_000  # at least so many pairs, however few the labels
+_PART = 10_000
 _TEXT_HELD = 1_000_000
 _lower, _upper = bytes(range(97, 123)), bytes(range(65, 91))
 _usual, _pause = b".,", b";:'\"-()?"
@@ -47,41 +50,79 @@ def features(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(_features, "doc_id long, features array<double>")
 
 
-def train(known: DataFrame, most: int = 20_000) -> QualityModel:
-    """Learn from rows of ``features`` and ``quality`` (1 good, 0 bad, others are passed over).
+def train(known: DataFrame) -> QualityModel:
+    """Learn from all rows of ``features`` and ``quality`` (1 good, 0 bad, others are passed over).
 
-    At most about ``most`` rows are used, chosen by a hash of their id. With one kind of
-    label only, every document scores 0.5.
+    With one kind of label only, every document scores 0.5.
     """
-    known = known.where("quality in (0, 1)").select("doc_id", "features", "quality")
-    share = most / max(known.count(), most)
-    rows = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).collect()
-    labels = np.array([r.quality for r in sorted(rows, key=lambda r: r.doc_id)])
-    if len(set(labels)) < 2:
+    folder = new_work_dir(known.sparkSession, "quality-model")
+    known = save(known.where("quality in (0, 1)").select("doc_id", "features", F.col("quality").cast("int").alias("quality")), folder, "labelled")
+    sizes = {r.quality: r["count"] for r in known.groupBy("quality").count().collect()}
+    if len(sizes) < 2:
         return QualityModel((), math.log(CUT / (1 - CUT)))
-    x = np.array([r.features for r in sorted(rows, key=lambda r: r.doc_id)])
-    spread = x.std(0)
-    scaled = np.where(spread > 0, x / np.where(spread > 0, spread, 1), 0)
-    rng = np.random.default_rng(0)
-    pick = lambda label: scaled[rng.choice(np.flatnonzero(labels == label), _PAIRS)]
-    weights = preference_weights(pick(1) - pick(0))
-    totals = scaled @ weights
-    return QualityModel(tuple((np.where(spread > 0, weights / np.where(spread > 0, spread, 1), 0)).tolist()),
-                        float(np.quantile(totals, np.mean(labels == 0))))
-
-
-def preference_weights(better: np.ndarray, decay: float = 1e-3) -> np.ndarray:
-    """Weights with the least logistic loss on feature differences (preferred less other), by Newton's method."""
-    weights = np.zeros(better.shape[1])
+    feature = [F.col("features")[i] for i in range(len(known.first().features))]
+    spread = np.array(known.agg(F.array(*[F.stddev_pop(x) for x in feature])).first()[0])
+    gaps = save(_pairs(known, sizes), folder, "pairs")
+    weights = preference_weights(gaps, np.where(spread > 0, spread, np.inf))
+    total = sum((x * w for x, w in zip(feature, weights.tolist(), strict=True)), F.lit(0.0))
+    totals = known.select(total.alias("total"))
+    last_bad = totals.agg(F.percentile_approx("total", sizes[0] / sum(sizes.values()), 100_000)).first()[0]
+    first_good = totals.where(F.col("total") > last_bad).agg(F.min("total")).first()[0]
+    return QualityModel(tuple(weights.tolist()), last_bad if first_good is None else (last_bad + first_good) / 2)
+
+
+def _pairs(known: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Column gap: features of a good document less those of a bad one.
+
+    Each document of the commoner kind meets one of the other kind, or several while there are
+    few; those of the rarer kind take turns.
+    """
+    common, rare = sorted(sizes, key=lambda kind: (-sizes[kind], kind))
+    times = -(-_PAIRS // sizes[common])
+    many = _numbered(known.where(F.col("quality") == common), sizes[common])
+    many = many.select(F.col("features").alias("many"), F.explode(F.sequence(F.lit(0), F.lit(times - 1))).alias("turn"), "number")
+    many = many.withColumn("number", (F.col("number") + F.col("turn") * F.lit(sizes[rare] // times + 1)) % sizes[rare])
+    few = _numbered(known.where(F.col("quality") == rare), sizes[rare]).select(F.col("features").alias("few"), "number")
+    good, bad = ("many", "few") if common == 1 else ("few", "many")
+    return many.join(few, "number").select(F.zip_with(good, bad, lambda x, y: x - y).alias("gap"))
+
+
+def _numbered(rows: DataFrame, n: int) -> DataFrame:
+    """The rows with a ``number`` from 0 to n - 1, in an order without meaning."""
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(n // _PART + 1)))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("part").agg(F.count("*").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")) - 1
+    return rows.withColumn("place", place).join(F.broadcast(starts), "part").withColumn("number", F.col("start") + F.col("place"))
+
+
+def preference_weights(gaps: DataFrame, spread: np.ndarray, decay: float = 1e-3) -> np.ndarray:
+    """Weights with the least logistic loss on feature differences (preferred less other), by Newton's method.
+
+    ``decay`` holds for features divided by their ``spread``. Each step adds up the slope and
+    curvature of all rows of ``gap`` where they lie.
+    """
+    n = len(spread)
+    weights = np.zeros(n)
     for _ in range(50):
-        chance = 1 / (1 + np.exp(-np.clip(better @ weights, -30, 30)))
-        slope = better.T @ (chance - 1) / len(better) + decay * weights
-        curve = (better * (chance * (1 - chance))[:, None]).T @ better / len(better) + decay * np.eye(len(weights))
+        def add_up(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+            count, slope, curve = 0, np.zeros(n), np.zeros((n, n))
+            for batch in batches:
+                better = batch["gap"].flatten().to_numpy().reshape(-1, n) / spread
+                chance = 1 / (1 + np.exp(-np.clip(better @ weights, -30, 30)))
+                count += len(better)
+                slope += better.T @ (chance - 1)
+                curve += (better * (chance * (1 - chance))[:, None]).T @ better
+            yield pa.RecordBatch.from_arrays([pa.array([[count, *slope, *curve.ravel()]], pa.list_(pa.float64()))], ["sums"])
+
+        count, *sums = np.sum([r.sums for r in gaps.mapInArrow(add_up, "sums array<double>").collect()], axis=0)
+        slope = np.array(sums[:n]) / count + decay * weights
+        curve = np.array(sums[n:]).reshape(n, n) / count + decay * np.eye(n)
         step = np.linalg.solve(curve, slope)
-        weights -= step
+        weights = weights - step
         if np.abs(step).max() < 1e-8:
             break
-    return weights
+    return weights / spread
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

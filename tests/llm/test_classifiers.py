@@ -56,5 +56,18 @@ def test_quality_of_held_out_texts(spark):
     assert {r.score for r in known.select(alone.score().alias("score")).collect()} == {0.5}
 
 
+def test_quality_is_learnt_from_every_label(spark):
+    # Made-up features: the first parts 30,000 good and 9 bad documents, the second only one more bad document.
+    rows = spark.range(30_000).selectExpr("id as doc_id", "array(1D + id % 7 / 100, 0D) as features", "1 as quality")
+    few = [(-i, [i % 3 / 100, 0.0], 0) for i in range(1, 10)]
+    one = [(-10, [1.0, 5.0], 0)]
+    known = rows.unionByName(spark.createDataFrame(few + one, "doc_id long, features array<double>, quality int"))
+    gaps = quality._pairs(known, {1: 30_000, 0: 10}).selectExpr("gap[1] as other").groupBy("other").count().collect()
+    assert {r.other: r["count"] for r in gaps} == {0.0: 108_000, -5.0: 12_000}
+    model = quality.train(known)
+    scored = known.select("doc_id", model.score().alias("score")).where(f"score < {quality.CUT}").collect()
+    assert {r.doc_id for r in scored} == {-i for i in range(1, 11)}
+
+
 def test_number_signs_are_no_letters():
     assert [language.has_letter(t) for t in (None, "", "12 _ ² ½ Ⅷ", "² é", "ß", "中")] == [False, False, False, True, True, True]
