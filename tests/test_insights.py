@@ -176,3 +176,28 @@ def test_nearest_tracks_among_copies_with_little_work(spark):
     sides = [np.array([f(points[cells == c], axis=0) for c in range(cells.max() + 1)]) for f in (np.min, np.max)]
     near = similarity._boxes_within(points[:4000], np.full(4000, 1.0), *sides)
     assert (near @ np.bincount(cells)).mean() < len(points) / 5
+
+
+def test_recommendations_score_by_what_is_played_next(spark, data_root, monkeypatch):
+    import collections
+
+    from eventmart.operators import recommend
+
+    monkeypatch.setattr(recommend, "_STEPS_HELD", 300)
+    events = _events(spark, f"{data_root}/sf0.001")
+    played, steps = collections.Counter(), collections.defaultdict(collections.Counter)
+    for r in sketches.song_plays(events).select("userId", "song", "artist").collect():
+        played[r.userId, (r.song, r.artist)] += 1
+    for r in graph.play_steps(events).collect():
+        steps[r.song, r.artist][r.next_song, r.next_artist] += 1
+    scores = collections.defaultdict(collections.Counter)
+    for (user, song), n in played.items():
+        for other, w in steps[song].items():
+            if (user, other) not in played:
+                scores[user][other] += n * w / steps[song].total()
+    got = collections.defaultdict(list)
+    for r in recommend.recommend_songs(events).orderBy("userId", "rank").collect():
+        if r.score is not None:
+            assert abs(r.score - scores[r.userId][r.song, r.artist]) < 1e-9
+            got[r.userId].append(round(r.score, 9))
+    assert got == {u: sorted((round(x, 9) for x in s.values()), reverse=True)[:10] for u, s in scores.items() if s}
