@@ -201,3 +201,11 @@ def test_recommendations_score_by_what_is_played_next(spark, data_root, monkeypa
             assert abs(r.score - scores[r.userId][r.song, r.artist]) < 1e-9
             got[r.userId].append(round(r.score, 9))
     assert got == {u: sorted((round(x, 9) for x in s.values()), reverse=True)[:10] for u, s in scores.items() if s}
+
+
+def test_ranking_moves_no_texts_between_iterations(spark, data_root, monkeypatch):
+    events, kept = _events(spark, f"{data_root}/sf0.001"), []
+    checkpoint = type(events).checkpoint
+    monkeypatch.setattr(type(events), "checkpoint", lambda df: kept.append(df.schema.simpleString()) or checkpoint(df))
+    graph.song_transition_rank(events)
+    assert kept and not any("string" in schema for schema in kept)
