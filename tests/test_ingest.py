@@ -52,3 +52,14 @@ def test_text_after_the_object_makes_a_payload_malformed(spark):
     got = {r.offset: r.reason for r in malformed_quarantine(_msgs(spark, payloads)).collect()}
     assert got == {0: "not_json", 1: "not_json", 2: "not_json", 3: "type_mismatch", 5: "not_json", 6: "not_json",
                    7: "empty", 8: "not_json", 9: "not_json"}
+
+
+def test_duplicate_report_moves_no_payloads(spark):
+    from eventmart.operators.ingest import duplicate_messages
+
+    # Made-up payloads: one delivered twice, one sent again at a new offset, two empty ones.
+    at = dt.datetime(2024, 3, 1)
+    rows = [("a", 0, 0, at, b"x"), ("a", 0, 0, at, b"x"), ("a", 0, 1, at, b"x"), ("a", 0, 2, at, b""), ("a", 0, 3, at, b""), ("a", 1, 0, at, None)]
+    report = duplicate_messages(spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary"))
+    assert [tuple(r) for r in report.collect()] == [("a", 5, 1, 1)]
+    assert "first(value" not in report._jdf.queryExecution().optimizedPlan().toString()
