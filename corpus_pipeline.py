@@ -9,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import decontaminate, queries, retrieval_packing, simhash, suffix_matches
+from eventmart.llm import decontaminate, quality, queries, retrieval_packing, simhash, suffix_matches
 from eventmart.llm.tables import save
 from eventmart.session import new_work_dir
 from eventmart.sources.tables import read_table
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality ranking, learnt from the folder's labels, does not reject."""
-    rejected = queries.quality_scores(spark, sf_dir, docs).where("predicted = 0").select("doc_id").distinct()
+    """Documents that the quality ranking, learnt from all of the folder's labels, does not reject."""
+    rejected = quality.rank(docs, read_table(spark, sf_dir, "labels")).where("predicted = 0").select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -45,6 +45,13 @@ class QualityModel:
         return 1 / (1 + F.exp(F.lit(self.cut - math.log(CUT / (1 - CUT))) - total))
 
 
+def rank(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Columns doc_id, score and predicted (1 good, 0 bad) of every text, learnt from all ``labels`` (doc_id, quality) of ``docs``."""
+    found = save(features(docs), new_work_dir(docs.sparkSession, "quality"), "features")
+    scored = found.select("doc_id", train(found.join(labels.select("doc_id", "quality"), "doc_id")).score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= CUT).cast("int"))
+
+
 def features(docs: DataFrame) -> DataFrame:
     """Columns doc_id and features of each whole text; a null text is empty."""
     return docs.select("doc_id", "text").mapInArrow(_features, "doc_id long, features array<double>")
@@ -66,11 +73,19 @@ def train(known: DataFrame) -> QualityModel:
     weights = preference_weights(gaps, np.where(spread > 0, spread, np.inf))
     total = sum((x * w for x, w in zip(feature, weights.tolist(), strict=True)), F.lit(0.0))
     totals = known.select(total.alias("total"))
-    last_bad = totals.agg(F.percentile_approx("total", sizes[0] / sum(sizes.values()), 100_000)).first()[0]
+    last_bad = _in_order(totals, sizes[0], sum(sizes.values()))
     first_good = totals.where(F.col("total") > last_bad).agg(F.min("total")).first()[0]
     return QualityModel(tuple(weights.tolist()), last_bad if first_good is None else (last_bad + first_good) / 2)
 
 
+def _in_order(totals: DataFrame, place: int, n: int) -> float:
+    """The total at a place, from 1 on, of all ``n`` in ascending order. A sketch gives bounds around it; only those between them are sorted."""
+    share = place / n
+    low, high = totals.agg(F.percentile_approx("total", [max(share - 2e-5, 0.0), min(share + 2e-5, 1.0)], 100_000)).first()[0]
+    below = totals.where(F.col("total") < low).count()
+    return totals.where(F.col("total").between(low, high)).orderBy("total").offset(place - below - 1).first()[0]
+
+
 def _pairs(known: DataFrame, sizes: dict[int, int]) -> DataFrame:
     """Column gap: features of a good document less those of a bad one.
 

@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.llm import bin_packing, decontaminate, fill_middle, language, metric_tree, ngram_model, quality, retrieval_packing, sentence_spans, simhash, suffix_matches, whitening, word_table
-from eventmart.llm.tables import save
-from eventmart.session import new_work_dir
 from eventmart.sources.tables import read_table
 
 
@@ -63,13 +61,10 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.predict(docs, model).select("doc_id", (_remainder(5) == 0).alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
-def quality_scores(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
-    """Quality of every document of the table, or of ``docs``; one fifth of the labels is held out."""
-    docs = read_table(spark, data_dir, "documents") if docs is None else docs
-    found = save(quality.features(docs), new_work_dir(spark, "quality"), "features")
-    labels = read_table(spark, data_dir, "labels").where(_remainder(5) != 0).select("doc_id", "quality")
-    scored = found.select("doc_id", quality.train(found.join(labels, "doc_id")).score().alias("score"))
-    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= quality.CUT).cast("int").alias("predicted"))
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; one fifth of the labels is held out."""
+    scored = quality.rank(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(_remainder(5) != 0))
+    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", "predicted")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
