@@ -92,7 +92,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checksums of every document's token ids, and of the text that they decode to."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = word_table.decode(word_table.encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    texts = word_table.encode(read_table(spark, data_dir, "documents"), tokenizer, decoded=True)
     return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("text", 256).alias("decoded_sha256"))
 

@@ -29,6 +29,7 @@ from tokenizers import Tokenizer
 from eventmart.llm.words import small_batches
 from eventmart.session import new_work_dir
 
+_DECODED = "doc_id long, ids array<int>, text string"
 _BLOCK = 32_000_000  # characters; one longer text makes a block of its own
 # A word may end where every byte-level pattern ends one: before the space of the next word,
 # and between a letter of the Latin blocks and an ASCII sign other than the apostrophe.
@@ -133,12 +134,14 @@ def _put_together(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.R
             yield pa.record_batch([docs[a:b], pa.ListArray.from_arrays(offsets, pa.array(taken.astype(np.int32)))], names=["doc_id", "ids"])
 
 
-def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, decoded: bool = False) -> DataFrame:
     """Columns doc_id and ids of every row of ``docs`` (doc_id, text; other columns are not read).
 
     ``ids`` equals the tokenizers library's encoding of the whole text by the file
     ``tokenizer`` without added special tokens; where a special token's name is in the text,
     it gets that token's id. Null and empty texts have no ids. Rows with the same doc_id stay apart.
+    With ``decoded`` there is also the text that ``decode`` gives for the ids, made where these
+    are put together, so that they go through one Python worker and not from one to another.
     """
     spark, name = docs.sparkSession, f"word_blocks_{uuid.uuid4().hex}"
     blocks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_blocks, "block long, docs array<long>, sizes array<int>, places binary, words array<string>")
@@ -151,7 +154,10 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     found = coded.groupBy("block").agg(F.collect_list(F.struct("places", "sizes", "ids")).alias("found"))
     none = F.array().cast(found.schema["found"].dataType)
     joined = blocks.drop("words").join(found, "block", "left").withColumn("found", F.coalesce("found", none))
-    texts = joined.mapInArrow(lambda rows: _put_together(rows, tokenizer), "doc_id long, ids array<int>")
+    if decoded:
+        texts = joined.mapInArrow(lambda rows: _join_pieces(_put_together(rows, tokenizer), tokenizer), _DECODED)
+    else:
+        texts = joined.mapInArrow(lambda rows: _put_together(rows, tokenizer), "doc_id long, ids array<int>")
     spark.sql(f"DROP TABLE {name}")  # only its name; the files stay for the result
     return texts
 
@@ -194,4 +200,4 @@ def decode(coded: DataFrame, tokenizer: str) -> DataFrame:
     nothing. Null ids give a null text.
     """
     coded = coded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-    return coded.mapInArrow(lambda rows: _join_pieces(rows, tokenizer), "doc_id long, ids array<int>, text string")
+    return coded.mapInArrow(lambda rows: _join_pieces(rows, tokenizer), _DECODED)

@@ -27,6 +27,10 @@ def test_equals_the_library(spark, monkeypatch):
         want.append((doc_id, ids, tokenizer.decode(ids, skip_special_tokens=False)))
     assert got == sorted(want)
     assert all(text == (rows[i][1] or "") for i, _, text in got if i > 0)
+    both = word_table.encode(docs, PATH, decoded=True)
+    # One step for the words and one for the blocks: no worker feeds another.
+    assert both._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 2
+    assert sorted(map(tuple, both.collect())) == got
 
 
 def test_decodes_ids_from_elsewhere(spark):
