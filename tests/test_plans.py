@@ -41,3 +41,10 @@ def test_bronze_scan_is_pruned_and_filtered(spark, sf001):
     assert _pushes_topic(plan)
     read = plan.split("ReadSchema: ", 1)[1].split("\n", 1)[0] if "ReadSchema: " in plan else ""
     assert "key:" not in read and "timestampType" not in read
+
+
+def test_browser_mix_groups_events_by_numbers(spark, sf001):
+    """Grouping by the text of user agents would sort all events with it."""
+    plan = _plan(behaviour.browser_os_mix(spark, sf001))
+    assert not [line for line in plan.splitlines() if "SortAggregate" in line and "sessionId" in line]
+    assert [line for line in plan.splitlines() if "HashAggregate" in line and "sessionId" in line]
