@@ -1,7 +1,7 @@
 """Feed to raw to bronze, one incremental query per topic and layer.
 
-Raw queries append each micro-batch through ``append_new_rows`` keyed on the
-message position, so a message delivered twice, or a batch replayed after a
+Raw queries append each micro-batch through ``once_each`` and ``append_new_rows``, keyed on
+the message position, so a message delivered twice, or a batch replayed after a
 failure, is written once.  Bronze queries read the raw folders as streams and
 append with Spark's exactly-once file sink.  Every table has its own
 checkpoint; a rerun with no new messages adds nothing.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventmart.operators.ingest import bronze_enrich, raw_envelope, topic_messages
 from eventmart.schemas import TOPICS
 from eventmart.sources.erasure import without_erased
-from eventmart.sources.sinks import append_new_rows, read_if_exists
+from eventmart.sources.sinks import append_new_rows, once_each, read_if_exists
 from eventmart.sources.streams import table_stream
 from eventmart.streaming.runner import await_all, incremental_run
 
@@ -28,7 +28,7 @@ def raw_query(stream: DataFrame, topic: str, raw_path: str, checkpoint: str, era
     one = topic_messages(stream, topic).select("topic", "partition", "offset", "timestamp", "value")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = raw_envelope(batch, topic)
+        rows = raw_envelope(once_each(batch, ["partition", "offset"]), topic)
         append_new_rows(rows if erased_users is None else without_erased(rows, erased_users), raw_path, RAW_KEY, range_col="kafka_offset")
 
     return incremental_run(one.writeStream.foreachBatch(write), checkpoint, f"raw_{topic}")
