@@ -19,7 +19,7 @@ from eventmart.operators.ingest import bronze_enrich, malformed_quarantine, raw_
 from eventmart.operators.ordered import hour_bucket, previous_values, running_aggregate
 from eventmart.schemas import AUTH, LISTEN, MESSAGE_SCHEMA, PAGE_VIEW, TOPICS
 from eventmart.session import new_work_dir
-from eventmart.sources.sinks import read_if_exists
+from eventmart.sources.sinks import once_each, read_if_exists, stored
 from eventmart.sources.streams import message_stream
 from eventmart.sources.tables import read_table, table_path
 from eventmart.streaming import ingest
@@ -280,28 +280,31 @@ def mark_repeats(batch: DataFrame, seen: DataFrame | None, window_seconds: int =
     is not returned at all.  A retry has a byte-equal non-empty value in the
     same topic as the message just before it in (timestamp, partition, offset)
     order, less than ``window_seconds`` earlier.  Copies of one payload are
-    few, so the window per (topic, value) is small.  ``seen`` holds the
-    messages of earlier batches (kept or not); only its rows from the last
-    ``window_seconds`` before this batch, and at or above its lowest offset,
-    are compared.
+    few, so the window per (topic, value) is small; values are compared by their
+    SHA-256, so no payload is shuffled.  ``seen`` holds the messages of earlier
+    batches (kept or not); only its rows from the last ``window_seconds`` before
+    this batch, and at or above its lowest offset, are compared.
     """
     cols = ["topic", "partition", "offset", "timestamp", "value"]
-    once = batch.select(*cols).dropDuplicates(["topic", "partition", "offset"])
-    has_value = F.col("value").isNotNull() & (F.length("value") > 0)
-    rows = once.withColumn("_old", F.lit(False))
-    if seen is not None:
-        low = once.agg(F.min("timestamp"), F.min("offset")).first()
+    position = ["topic", "partition", "offset"]
+    once = once_each(batch.select(*cols), position)
+    payloads = lambda rows, old: rows.where(F.length("value") > 0).select(*position, "timestamp", F.unhex(F.sha2("value", 256)).alias("digest"), F.lit(old).alias("old"))
+    if seen is None:
+        compared = payloads(once, False)
+    else:
+        low = batch.agg(F.min("timestamp"), F.min("offset")).first()
         if low[0] is None:
             return once.withColumn("kept", F.lit(True))
-        known = seen.where(F.col("offset") >= F.lit(low[1])).select("topic", "partition", "offset")
-        rows = rows.join(known, ["topic", "partition", "offset"], "left_anti")
+        known = seen.where(F.col("offset") >= F.lit(low[1])).select(*position)
+        once = once.join(known, position, "left_anti")
         recent = seen.where(F.col("timestamp") >= F.lit(low[0]) - F.expr(f"INTERVAL {window_seconds} SECONDS"))
-        rows = rows.unionByName(recent.select(*cols).withColumn("_old", F.lit(True)))
-    w = Window.partitionBy("topic", "value").orderBy("timestamp", "partition", "offset")
+        compared = payloads(once, False).unionByName(payloads(recent, True))
+    w = Window.partitionBy("topic", "digest").orderBy("timestamp", "partition", "offset")
     prev = F.lag("timestamp").over(w)
     gap = F.unix_micros("timestamp") - F.unix_micros(prev)
-    retry = has_value & prev.isNotNull() & (gap < F.lit(window_seconds * 1_000_000))
-    return rows.withColumn("_retry", retry).where(~F.col("_old")).select(*cols, (~F.col("_retry")).alias("kept"))
+    repeats = compared.withColumn("gap", gap).where((F.col("gap") < F.lit(window_seconds * 1_000_000)) & ~F.col("old"))
+    retries = stored(repeats.select(*position, F.lit(True).alias("retry")), "retries")  # few: the planner sees their size
+    return once.join(retries, position, "left").select(*cols, F.col("retry").isNull().alias("kept"))
 
 
 def stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

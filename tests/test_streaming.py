@@ -1,5 +1,6 @@
 """Streams split into several batches and restarted give the one-shot results."""
 
+import datetime
 import os
 import tempfile
 
@@ -7,12 +8,15 @@ from pyspark.sql import functions as F
 
 from eventmart.operators.history import dim_users
 from eventmart.plans.inputs import Inputs
+from eventmart.sources.sinks import once_each
 from eventmart.sources.streams import message_stream
 from eventmart.streaming import ingest
-from eventmart.streaming.jobs import maintain_history
+from eventmart.streaming.jobs import maintain_history, mark_repeats
 from eventmart.streaming.rebuild import KeyedRebuild
 from tests.helpers import rows_of
 
+ARRIVED = datetime.datetime(2024, 3, 1)
+
 
 def _split_feed(spark, data_dir, parts):
     """Copy the feed into ``parts`` files split by arrival, in a fresh folder."""
@@ -79,7 +83,7 @@ def test_ingest_rerun_adds_nothing(spark, data_root):
 
 
 def test_message_dedup_across_batches_equals_one_shot(spark, data_root):
-    from eventmart.streaming.jobs import STREAM_MESSAGE_DEDUP_SQL, mark_repeats
+    from eventmart.streaming.jobs import STREAM_MESSAGE_DEDUP_SQL
     from tests.helpers import duck_rows
 
     data_dir = f"{data_root}/sf0.01"
@@ -94,6 +98,17 @@ def test_message_dedup_across_batches_equals_one_shot(spark, data_root):
     assert rows_of(got) == duck_rows(data_dir, STREAM_MESSAGE_DEDUP_SQL, got.columns)
 
 
+def test_copies_are_dropped_without_shuffling_the_rest(spark):
+    rows = spark.createDataFrame([(k, i, f"text {k}") for i, k in enumerate([None, None, *range(50), 7, 7, 9])], "k long, i long, value string")
+    assert sorted(r.value for r in once_each(rows, ["k"]).collect()) == sorted(f"text {k}" for k in [None, *range(50)])
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows.write.parquet(f"{folder}/rows")
+    plan = once_each(spark.read.parquet(f"{folder}/rows"), ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # of the copies
+    first = mark_repeats(spark.createDataFrame([("t", 0, i, ARRIVED, b"same") for i in range(3)], "topic string, partition int, offset long, timestamp timestamp, value binary"), None)
+    assert sorted((r.offset, r.kept) for r in first.collect()) == [(0, True), (1, False), (2, False)]
+
+
 def test_streamed_raw_and_bronze_equal_batch_tables(spark, data_root):
     from eventmart.plans import feed
     from eventmart.streaming import jobs
