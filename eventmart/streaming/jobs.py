@@ -19,7 +19,7 @@ from eventmart.operators.ingest import bronze_enrich, malformed_quarantine, raw_
 from eventmart.operators.ordered import hour_bucket, previous_values, running_aggregate
 from eventmart.schemas import AUTH, LISTEN, MESSAGE_SCHEMA, PAGE_VIEW, TOPICS
 from eventmart.session import new_work_dir
-from eventmart.sources.sinks import once_each, read_if_exists, stored
+from eventmart.sources.sinks import once_each, overwrite_table, read_if_exists, stored
 from eventmart.sources.streams import message_stream
 from eventmart.sources.tables import read_table, table_path
 from eventmart.streaming import ingest
@@ -98,8 +98,11 @@ def dim_users_incremental(spark: SparkSession, data_dir: str, batch_days: int =
     bounds = tagged.agg(F.min("_batch"), F.max("_batch")).first()
     if bounds[0] is None:
         return spark.createDataFrame([], build_dim_users(listens).schema)
+    # Split by arrival, so that each batch reads its own rows only.
+    overwrite_table(tagged.select(*OBSERVATION_COLUMNS, "_batch"), f"{root}/arrived", ["_batch"])
+    arrived = spark.read.parquet(f"{root}/arrived")
     for i, b in enumerate(range(int(bounds[0]), int(bounds[1]) + 1)):
-        history.apply(tagged.where(F.col("_batch") == b).select(*OBSERVATION_COLUMNS), i)
+        history.apply(arrived.where(F.col("_batch") == b).select(*OBSERVATION_COLUMNS), i)
     return history.current()
 
 

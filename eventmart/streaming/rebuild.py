@@ -77,10 +77,10 @@ class KeyedRebuild:
         do batches that were committed before, whose files readers may be using."""
         if batch.isEmpty() or self._committed(batch_id):
             return
-        tagged = batch.withColumn(_KB, self._bucket())
-        tagged.write.mode("overwrite").partitionBy(_KB).parquet(f"{self.log_path}/batch_id={batch_id}")
+        batch.withColumn(_KB, self._bucket()).write.mode("overwrite").partitionBy(_KB).parquet(f"{self.log_path}/batch_id={batch_id}")
+        batch = self.spark.read.parquet(f"{self.log_path}/batch_id={batch_id}")  # its source isn't read again
         # The touched buckets: at most ``buckets`` small integers.
-        touched_buckets = sorted(r[0] for r in tagged.select(_KB).distinct().collect())
+        touched_buckets = sorted(r[0] for r in batch.select(_KB).distinct().collect())
         log = self.spark.read.parquet(self.log_path).where(F.col(_KB).isin(touched_buckets)).drop("batch_id", _KB)
         touched = batch.select(*self.keys).distinct()
         rebuilt = self.build(log.join(touched, self.keys, "left_semi"))

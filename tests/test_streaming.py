@@ -109,6 +109,21 @@ def test_copies_are_dropped_without_shuffling_the_rest(spark):
     assert sorted((r.offset, r.kept) for r in first.collect()) == [(0, True), (1, False), (2, False)]
 
 
+def test_a_batch_reads_its_source_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100).selectExpr("id % 10 as userId", "id as n").coalesce(1).mapInArrow(counted, "userId long, n long")
+    totals = KeyedRebuild(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), ["userId"], lambda log: log.groupBy("userId").agg(F.sum("n").alias("n")))
+    totals.apply(rows, 0)
+    assert reads.value <= 200  # to see whether there are any, and to write them
+    assert totals.current().agg(F.sum("n")).first()[0] == 4950
+
+
 def test_streamed_raw_and_bronze_equal_batch_tables(spark, data_root):
     from eventmart.plans import feed
     from eventmart.streaming import jobs
