@@ -98,7 +98,8 @@ def facts_by_arrival(spark: SparkSession, data_dir: str, root: str, days: int, c
     start = first
     while start is not None and start <= last:
         end = start + datetime.timedelta(days=days)
-        build_silver(spark, data_dir, root, covering, before=str(end))
+        # The last period's dimensions are the present ones and need no second build.
+        build_silver(spark, data_dir, root, covering, before=str(end) if end <= last else None)
         arrived = listens.where((F.col("kafka_timestamp") >= F.lit(start).cast("timestamp")) & (F.col("kafka_timestamp") < F.lit(end).cast("timestamp")))
         table.append(resolved(star.plays(arrived), silver_tables(spark, root)), batch=start.toordinal())
         start = end

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from eventmart.operators.star import FACT_COLUMNS
 from eventmart.plans.inputs import Inputs
-from eventmart.streaming import pipeline, summary
+from eventmart.sources.streams import message_stream
+from eventmart.streaming import ingest, pipeline, summary
 from tests.helpers import rows_of
 
 
@@ -69,3 +70,12 @@ def test_history_files_hold_ranges_of_users(spark, data_root):
         parts.setdefault(name, []).append(row)
     in_order = [row for name in sorted(parts) for row in parts[name]]
     assert in_order == sorted(in_order) and len(in_order) == users.count()
+
+
+def test_the_last_period_builds_the_present_dimensions(spark, data_root, monkeypatch):
+    data_dir, root, built = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    ingest.multi_topic_ingest(spark, message_stream(spark, f"{data_dir}/topic_messages.parquet"), root)
+    build = pipeline.history.dim_users
+    monkeypatch.setattr(pipeline.history, "dim_users", lambda listens: built.append(1) or build(listens))
+    pipeline.facts_by_arrival(spark, data_dir, root, days=1000, covering=False)
+    assert len(built) == 1
