@@ -1,6 +1,7 @@
 """Parsing rules and quarantine reasons on payloads made up for the tests."""
 
 import datetime as dt
+import tempfile
 
 from eventmart.operators.ingest import malformed_quarantine, raw_table
 
@@ -63,3 +64,21 @@ def test_duplicate_report_moves_no_payloads(spark):
     report = duplicate_messages(spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary"))
     assert [tuple(r) for r in report.collect()] == [("a", 5, 1, 1)]
     assert "first(value" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_quarantine_reads_the_feed_once(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/feed"
+    _msgs(spark, ['{"ts": 5}', '{"ts": "x"}']).write.parquet(path)
+    plan = malformed_quarantine(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+
+
+def test_text_after_an_object_is_found(spark):
+    payloads = ['{"ts": 5, "new": {"a": 1}}', '{"song": "}"}', '{"ts": 5} ', '{"ts": 5} x', '{"ts": 5}{"ts": 6}', '{"ts": 5}]', '{"new": {"a": 1}} }']
+    assert {r.offset: r.reason for r in malformed_quarantine(_msgs(spark, payloads)).collect()} == dict.fromkeys((3, 4, 5, 6), "not_json")
+
+
+def test_fields_of_other_topics_may_hold_anything(spark):
+    payload = ['{"ts": 5, "duration": "x", "song": {"a": 1}}']
+    assert malformed_quarantine(_msgs(spark, payload, "auth_events")).isEmpty()
+    assert malformed_quarantine(_msgs(spark, payload)).first().reason == "type_mismatch"
