@@ -3,9 +3,9 @@
 import datetime as dt
 import hashlib
 import random
+import re
 
-
-from eventmart.operators.history import dim_users, with_versions
+from eventmart.operators.history import change_flags, dim_users, user_observations, with_versions
 
 LISTEN_DDL = ("userId string, timestamp timestamp, ts long, kafka_partition int, kafka_offset long, level string, "
               "firstName string, lastName string, gender string, registration_time timestamp")
@@ -102,3 +102,9 @@ def test_matches_brute_force_on_random_input(spark):
     got = {(r.userId, r.firstName, r.lastName, r.gender, r.level, r.registration_time, r.row_activation_date,
             r.row_expiration_date, r.current_row) for r in dim_users(spark.createDataFrame(rows, LISTEN_DDL)).collect()}
     assert got == _brute_force(rows)
+
+
+def test_observations_are_shuffled_once(spark):
+    obs = user_observations(spark.createDataFrame([_listen("u", dt.datetime(2024, 1, 1, 9), "free")], LISTEN_DDL))
+    plan = change_flags(obs, bucket="_hour")._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan))) == {"userId, _hour", "userId"}
