@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.sources.sinks import read_if_exists
+from eventmart.sources.sinks import COMPRESSION, read_if_exists
 
 _ENTRY = "part string, version string, batch long"
 
@@ -70,7 +70,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame, batch: int | None) -> list:
         version = uuid.uuid4().hex
         folder = f"{self.path}/data/version={version}"
-        rows.write.partitionBy(self.part).parquet(folder)
+        rows.write.options(**COMPRESSION).partitionBy(self.part).parquet(folder)
         self._written.add(version)
         written = read_if_exists(self.spark, folder)
         if written is None:  # no rows

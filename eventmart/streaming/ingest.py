@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventmart.operators.ingest import bronze_enrich, raw_envelope, topic_messages
 from eventmart.schemas import TOPICS
 from eventmart.sources.erasure import without_erased
-from eventmart.sources.sinks import append_new_rows, once_each, read_if_exists
+from eventmart.sources.sinks import COMPRESSION, append_new_rows, once_each, read_if_exists
 from eventmart.sources.streams import table_stream
 from eventmart.streaming.runner import await_all, incremental_run
 
@@ -37,7 +37,7 @@ def raw_query(stream: DataFrame, topic: str, raw_path: str, checkpoint: str, era
 def bronze_query(spark: SparkSession, raw_path: str, bronze_path: str, checkpoint: str, topic: str):
     """Start the query that enriches new raw rows of one topic into its bronze table."""
     enriched = bronze_enrich(table_stream(spark, raw_path))
-    writer = enriched.writeStream.format("parquet").outputMode("append").option("path", bronze_path)
+    writer = enriched.writeStream.format("parquet").options(**COMPRESSION).outputMode("append").option("path", bronze_path)
     return incremental_run(writer, checkpoint, f"bronze_{topic}")
 
 

@@ -45,3 +45,11 @@ def test_failed_writes_and_removed_folders(spark):
     assert table.remove_replaced() == [f"{path}/data/version=unfinished/day={D1}"]
     assert _rows(table.read()) == _want((3, D1), (2, D2))
     assert sum(f.endswith(".parquet") for _, _, files in os.walk(f"{path}/data") for f in files) == 3
+
+
+def test_keys_take_little_more_than_their_digits(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    keys = spark.range(100_000, numPartitions=1).selectExpr("md5(CAST(id AS string)) AS key", "date'2024-03-01' AS day")
+    VersionedTable(spark, path, "day").append(keys)
+    size = sum(os.path.getsize(f"{d}/{f}") for d, _, files in os.walk(f"{path}/data") for f in files if f.endswith(".parquet"))
+    assert size < 2_200_000  # 16 bytes a key, and a third more at most
