@@ -55,7 +55,9 @@ def later_copies(stretches: DataFrame) -> DataFrame:
 def cut_out(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` without the words of ``spans`` (doc_id, first, last); a text with nothing else left goes."""
     own = spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("_spans"))
-    cut = docs.join(own, "doc_id", "left").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_without("text", "_spans")))
+    # Called nondeterministic, the function isn't repeated for the filter below: each text is cut once, by one Python worker.
+    without = _without.asNondeterministic()
+    cut = docs.join(own, "doc_id", "left").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(without("text", "_spans")))
     return cut.where("_spans is null or text <> ''").select(docs.columns)
 
 

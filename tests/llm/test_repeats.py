@@ -91,3 +91,12 @@ def test_matches_inside_a_stretch_need_no_extension(spark, monkeypatch):
     found = covered()
     monkeypatch.setattr(suffix_matches, "_with_edges", lambda runs: runs.withColumn("at_edge", F.lit(True)))
     assert found == covered() and len(found) > 10_000
+
+
+def test_each_text_is_cut_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b"), (3, ""), (4, None)], "doc_id long, text string")
+    spans = spark.createDataFrame([(1, 0, 1), (2, 0, 2)], "doc_id long, first int, last int")
+    cut = repeats.cut_out(docs, spans)
+    cut.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert {tuple(r) for r in cut.collect()} == {(1, "b c"), (3, ""), (4, None)}
