@@ -22,11 +22,17 @@ def daily_summary(wide: DataFrame) -> DataFrame:
     ``by_state`` and ``by_level`` tell a row that isn't split by a column from one whose
     value is null.
     """
-    rows = wide.select(F.to_date("timestamp").alias("day"), "state", "level", "userId", "songKey", "artistKey")
-    day, state, level = F.col("day"), F.col("state"), F.col("level")
-    return rows.groupingSets([[day], [day, state], [day, level], [day, state, level]], day, state, level).agg(
-        (F.grouping("state") == 0).alias("by_state"), (F.grouping("level") == 0).alias("by_level"), F.count("*").alias("plays"),
-        F.countDistinct("userId").alias("listeners"), F.countDistinct("songKey").alias("songs"), F.countDistinct("artistKey").alias("artists"),
+    counted = F.explode(F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).cast("string").alias("value")) for c in ("userId", "songKey", "artistKey")]))
+    rows = wide.select(F.to_date("timestamp").alias("day"), "state", "level", counted.alias("counted")).select("day", "state", "level", "counted.*")
+    # Dealt out by day and value once, all that is distinct in a day or in a part of it is found without another shuffle.
+    once = rows.repartition("day", "kind", "value").groupBy("day", "kind", "value", "state", "level").agg(F.count("*").alias("n"))
+    splits = F.array(*[F.struct(F.lit(s).alias("by_state"), F.lit(v).alias("by_level")) for s in (False, True) for v in (False, True)])
+    split = once.withColumn("split", F.explode(splits)).select("day", "kind", "value", "n", "split.*", F.when(F.col("split.by_state"), F.col("state")).alias("state"), F.when(F.col("split.by_level"), F.col("level")).alias("level"))
+    group = ["day", "by_state", "by_level", "state", "level"]
+    of = lambda kind, column: F.when(F.col("kind") == kind, F.col(column))
+    return split.groupBy("kind", "value", *group).agg(F.sum("n").alias("n")).groupBy(*group).agg(
+        F.sum(of("userId", "n")).alias("plays"), F.count(of("userId", "value")).alias("listeners"),
+        F.count(of("songKey", "value")).alias("songs"), F.count(of("artistKey", "value")).alias("artists"),
     ).select(*COLUMNS)
 
 
